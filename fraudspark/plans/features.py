@@ -11,7 +11,7 @@ from fraudspark.operators import encoding, ordering, sampling, spend
 from fraudspark.operators.featurizer import PaymentFeaturesModel, fit_features
 from fraudspark.session import fresh_path
 from fraudspark.sources.files import write_table
-from fraudspark.sources.tables import test_table, train_table
+from fraudspark.sources.tables import holdout_table, train_table
 
 FEATURE_OUTPUT = ["txn_id", "amt", "is_fraud", "age", "is_night", "is_weekend",
                   "atm_to_cat_avg_ratio", "category_flags"]
@@ -21,7 +21,7 @@ def transaction_calendar_features(spark: SparkSession, data_dir: str) -> DataFra
     """Parsed time and birth date of every holdout payment, with age, hour,
     night and weekend flags, age band and day type."""
     cols = calendar_features()
-    return test_table(spark, data_dir).select("txn_id", *[c.alias(n) for n, c in cols.items()])
+    return holdout_table(spark, data_dir).select("txn_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +39,18 @@ def category_spend_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_test_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout categories never seen in training, with their holdout row counts."""
-    return encoding.unseen_categories(test_table(spark, data_dir), train_table(spark, data_dir))
+    return encoding.unseen_categories(holdout_table(spark, data_dir), train_table(spark, data_dir))
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout categories encoded against the fixed training vocabulary."""
     vocab = encoding.vocabulary(train_table(spark, data_dir))
-    return encoding.one_hot(test_table(spark, data_dir).select("txn_id", "category"), vocab)
+    return encoding.one_hot(holdout_table(spark, data_dir).select("txn_id", "category"), vocab)
 
 
 def one_hot_observed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout categories encoded over the values the holdout itself holds."""
-    encoded, _ = encoding.one_hot_observed(test_table(spark, data_dir).select("txn_id", "category"))
+    encoded, _ = encoding.one_hot_observed(holdout_table(spark, data_dir).select("txn_id", "category"))
     return encoded
 
 
@@ -58,14 +58,14 @@ def align_observed_flags_to_training(spark: SparkSession, data_dir: str) -> Data
     """Observed holdout flags reordered to the training layout."""
     layout = encoding.vocabulary(train_table(spark, data_dir))[1:]
     encoded, observed = encoding.one_hot_observed(
-        test_table(spark, data_dir).select("txn_id", "category"))
+        holdout_table(spark, data_dir).select("txn_id", "category"))
     return encoding.align_flags(encoded, observed, layout).select(
         "txn_id", "category", "category_flags")
 
 
 def spend_ratio_within_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout amounts over the category means of the holdout itself."""
-    holdout = test_table(spark, data_dir).select("txn_id", "category", "amt")
+    holdout = holdout_table(spark, data_dir).select("txn_id", "category", "amt")
     return spend.spend_ratio_within_input(holdout).select(
         "txn_id", "category", "amt", "atm_to_cat_avg_ratio")
 
@@ -73,7 +73,7 @@ def spend_ratio_within_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_ratio_vs_training_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout amounts over the historical training category means."""
     means = spend.category_means(train_table(spark, data_dir))
-    holdout = test_table(spark, data_dir).select("txn_id", "category", "amt")
+    holdout = holdout_table(spark, data_dir).select("txn_id", "category", "amt")
     return spend.spend_ratio_fitted(holdout, means).select(
         "txn_id", "category", "amt", "train_avg_amt", "atm_to_cat_avg_ratio")
 
@@ -127,11 +127,11 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout payment featurized with the training state."""
     model = fit_features(train_table(spark, data_dir))
-    return featurize(model, test_table(spark, data_dir))
+    return featurize(model, holdout_table(spark, data_dir))
 
 
 def holdout_features_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout features plus the raw category, for inspection."""
     model = fit_features(train_table(spark, data_dir))
-    return model.transform(test_table(spark, data_dir)).select(
+    return model.transform(holdout_table(spark, data_dir)).select(
         *FEATURE_OUTPUT, F.col("category"))

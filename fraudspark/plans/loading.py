@@ -8,7 +8,7 @@ from fraudspark.operators.validation import bad_date_texts
 from fraudspark.session import fresh_path
 from fraudspark.sources.csv_lines import parse_export_lines
 from fraudspark.sources.files import read_written, row_counts, write_table
-from fraudspark.sources.tables import csv_lines_table, test_table, train_table
+from fraudspark.sources.tables import csv_lines_table, holdout_table, train_table
 
 TRAIN_TARGET = "fraud_train"
 TEST_TARGET = "fraud_test"
@@ -32,7 +32,7 @@ def load_exports(spark: SparkSession, train: DataFrame, test: DataFrame,
 def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both raw exports, with every column, as separate tables."""
     target = fresh_path(spark, "raw_load")
-    return load_exports(spark, train_table(spark, data_dir), test_table(spark, data_dir), target)
+    return load_exports(spark, train_table(spark, data_dir), holdout_table(spark, data_dir), target)
 
 
 def quarantine_bad_dates(spark: SparkSession, train: DataFrame, test: DataFrame,
@@ -47,7 +47,7 @@ def validate_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw training and holdout rows with an unreadable time or birth date."""
     quarantine = fresh_path(spark, "bad_dates")
     return quarantine_bad_dates(spark, train_table(spark, data_dir),
-                                test_table(spark, data_dir), quarantine)
+                                holdout_table(spark, data_dir), quarantine)
 
 
 def parse_csv_files(spark: SparkSession, lines: DataFrame, quarantine: str) -> DataFrame:

@@ -26,7 +26,7 @@ from fraudspark.operators.metrics import best_of, leaderboard
 from fraudspark.operators.sampling import FIT, VALIDATION, stratified_split
 from fraudspark.session import fresh_path, path_exists
 from fraudspark.sources.files import read_written, write_table
-from fraudspark.sources.tables import TRAIN_TABLE, table_path, test_table, train_table
+from fraudspark.sources.tables import TRAIN_TABLE, table_path, holdout_table, train_table
 
 RAW_INPUTS = ["trans_date_trans_time", "dob", "amt", "category"]
 FOREST = "Random Forest"
@@ -133,14 +133,14 @@ def score_saved(spark: SparkSession, model_path: str, rows: DataFrame, target: s
 def score_holdout_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout payment scored by the saved winning model."""
     run = training_run(spark, data_dir)
-    return score_saved(spark, run.best_path, test_table(spark, data_dir),
+    return score_saved(spark, run.best_path, holdout_table(spark, data_dir),
                        fresh_path(spark, "holdout_scores"))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics and confusion counts of the saved winner on the labelled holdout."""
     run = training_run(spark, data_dir)
-    scored = score_saved(spark, run.best_path, test_table(spark, data_dir),
+    scored = score_saved(spark, run.best_path, holdout_table(spark, data_dir),
                          fresh_path(spark, "holdout_scores"), keep=("txn_id", "is_fraud"))
     labelled = scored.where(F.col("is_fraud").isNotNull()).withColumn("Model", F.lit(run.best))
     return leaderboard(labelled, ["Model"])
@@ -152,7 +152,7 @@ def _fit_all_and_score(spark: SparkSession, data_dir: str, classifier) -> DataFr
     fitted = models.fit(features, classifier, train)
     path = fresh_path(spark, "models")
     fitted.write().overwrite().save(path)
-    return models.score(models.load(path), test_table(spark, data_dir),
+    return models.score(models.load(path), holdout_table(spark, data_dir),
                         keep=("txn_id", "is_fraud"))
 
 

@@ -102,7 +102,7 @@ def train_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRAIN_TABLE)
 
 
-def test_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TEST_TABLE)
 
 
