@@ -67,8 +67,17 @@ def pipeline(features: PaymentFeaturesModel, classifier) -> Pipeline:
 
 
 def fit(features: PaymentFeaturesModel, classifier, rows: DataFrame) -> PipelineModel:
-    """Fit on labelled raw rows (a NULL label is left out)."""
-    return pipeline(features, classifier).fit(rows.where(F.col(LABEL).isNotNull()))
+    """Fit on labelled raw rows (a NULL label is left out).
+
+    Tree learners aggregate split statistics per partition, so an input read
+    as fewer partitions than the cluster has cores (a single large file, say)
+    is spread out first; larger inputs keep their partitioning.
+    """
+    labelled = rows.where(F.col(LABEL).isNotNull())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if labelled.rdd.getNumPartitions() < cores:
+        labelled = labelled.repartition(cores)
+    return pipeline(features, classifier).fit(labelled)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("txn_id",)) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudspark.operators.joins import attach_small
-from fraudspark.session import checkpoint_root
+from fraudspark.session import materialize
 
 # Rows one window task may sort when ranking inside a bucket.
 ROWS_PER_BUCKET = 2_000_000
@@ -46,22 +46,27 @@ def collapse_copies(df: DataFrame, keys: Sequence[str], carry: Sequence[str] = (
 
 def running_before(df: DataFrame, order: Sequence[str], weight: str,
                    partition: Sequence[str] = (), output: str = "before",
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET,
+                   materialized: bool = False) -> DataFrame:
     """Add ``output`` = total ``weight`` of the rows ordered before each row.
 
     Rows must be unique on ``partition`` + ``order`` and ``partition`` must be
     non-NULL.  The leading order column must be numeric; bucket bounds are
-    taken on it, so equal leading values always share a bucket.
+    taken on it, so equal leading values always share a bucket.  Pass
+    ``materialized=True`` when ``df`` is already a written table.
     """
-    # Materialise the input once: it is read by several small jobs below.
-    checkpoint_root(df.sparkSession)
-    base = df.checkpoint(eager=True)
+    # The input is read by several small jobs below: compute it once.
+    base = df if materialized else materialize(df, "ranking_input")
     rows = base.count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
     before_in_bucket = Window.partitionBy(*partition, "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     if buckets == 1:
-        bucketed = base.withColumn("_bucket", F.lit(0.0))
+        # Each partition fits one window task: rank it directly.
+        within = Window.partitionBy(*partition).orderBy(*order) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        return base.withColumn(
+            output, F.coalesce(F.sum(weight).over(within), F.lit(0)).cast("long"))
     else:
         lead = order[0]
         probs = [i / buckets for i in range(1, buckets)]
@@ -82,15 +87,19 @@ def running_before(df: DataFrame, order: Sequence[str], weight: str,
         .drop("_bucket", "_offset")
 
 
-def expand_copies(df: DataFrame, count: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+def expand_copies(df: DataFrame, count: str, chunk: int = EXPAND_CHUNK,
+                  materialized: bool = False) -> DataFrame:
     """Repeat each row ``count`` times; rows with a count of 0 or NULL vanish.
 
     Counts above ``chunk`` are first cut into chunk-sized pieces that are
     spread over tasks, so no single task generates an unbounded number of rows.
+    The input is read twice (ordinary and large counts), so it is written
+    once first unless ``materialized`` says it already is a written table.
     """
     spark = df.sparkSession
     columns = df.columns
-    positive = df.where(F.col(count) > 0)
+    source = df if materialized else materialize(df, "expand_input")
+    positive = source.where(F.col(count) > 0)
     small = positive.where(F.col(count) <= chunk).withColumn("_n", F.col(count))
     large = positive.where(F.col(count) > chunk)
     pieces = (large.withColumn("_piece", F.explode(F.sequence(

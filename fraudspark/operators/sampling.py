@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.operators.ordering import collapse_copies, expand_copies, running_before
+from fraudspark.session import materialize
 
 VALIDATION = "validation"
 FIT = "fit"
@@ -39,10 +40,12 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "txn_id"
     Returns ``key``, ``label``, the ``carry`` columns and ``subset``.
     """
     labelled = df.where(F.col(label).isNotNull())
-    distinct = collapse_copies(labelled, [label, key], carry) \
-        .withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    placed = running_before(distinct, ["_h", key], "copies", partition=[label])
-    sizes = placed.groupBy(label).agg(F.sum("copies").alias("n")).collect()
+    distinct = materialize(
+        collapse_copies(labelled, [label, key], carry)
+        .withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))), "split_keys")
+    sizes = distinct.groupBy(label).agg(F.sum("copies").alias("n")).collect()
+    placed = running_before(distinct, ["_h", key], "copies", partition=[label],
+                            materialized=True)
     quotas = {r[label]: class_quota(r["n"], fraction) for r in sizes}
     if quotas:
         quota = F.try_element_at(
@@ -53,8 +56,8 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "txn_id"
     split = placed.withColumn(
         "_valid", F.least(F.greatest(quota - F.col("before"), F.lit(0)), F.col("copies")))
     columns = [key, label, *carry]
-    valid = split.select(*columns, F.lit(VALIDATION).alias("subset"),
-                         F.col("_valid").alias("_n"))
-    fit = split.select(*columns, F.lit(FIT).alias("subset"),
-                       (F.col("copies") - F.col("_valid")).alias("_n"))
-    return expand_copies(valid.unionByName(fit), "_n").drop("_n")
+    parts = F.array(
+        F.struct(F.lit(VALIDATION).alias("subset"), F.col("_valid").alias("_n")),
+        F.struct(F.lit(FIT).alias("subset"), (F.col("copies") - F.col("_valid")).alias("_n")))
+    decided = split.select(*columns, F.inline(parts))
+    return expand_copies(decided, "_n").drop("_n")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -83,3 +83,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared work area and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written table, not
+    from the source) and lets several later jobs share one computation.
+    Columnar Parquet is much cheaper to write and scan than a row checkpoint.
+    """
+    path = fresh_path(df.sparkSession, "materialized", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
