@@ -112,3 +112,24 @@ def calendar_features(time_text: Column | str = "trans_date_trans_time",
         "age_group": age_group(age),
         "day_type": day_type(ts),
     }
+
+
+# Reference SQL (DuckDB): calendar columns of every holdout payment, over a
+# view named card_txn_test.
+TRANSACTION_CALENDAR_FEATURES_SQL = """
+SELECT txn_id, ts AS trans_time, birth AS birth_date,
+       CAST(year(ts) - year(birth) AS INTEGER) AS age, CAST(hour(ts) AS INTEGER) AS hour,
+       CASE WHEN hour(ts) >= 23 OR hour(ts) <= 3 THEN 1 ELSE 0 END AS is_night,
+       CASE WHEN isodow(ts) IN (6, 7) THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN year(ts) - year(birth) < 30 THEN 'Under 30'
+            WHEN year(ts) - year(birth) BETWEEN 30 AND 50 THEN '30 - 50'
+            ELSE 'Over 50' END AS age_group,
+       CASE WHEN isodow(ts) IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_type
+FROM (SELECT txn_id,
+        CASE WHEN regexp_full_match(trans_date_trans_time,
+             '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END AS ts,
+        CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(dob, '%Y-%m-%d') AS DATE) END AS birth
+      FROM card_txn_test)
+"""

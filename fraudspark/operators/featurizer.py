@@ -170,3 +170,7 @@ FROM parsed p LEFT JOIN means m ON p.category = m.category
 
 BUILD_TRAINING_FEATURES_SQL = _FEATURES_SQL_TEMPLATE.format(source="card_txn_train")
 HOLDOUT_FEATURES_SQL = _FEATURES_SQL_TEMPLATE.format(source="card_txn_test")
+# Feed deliveries carry seq_no and no confirmed label in the feature output.
+FEATURIZE_FEED_STREAM_SQL = (
+    _FEATURES_SQL_TEMPLATE.format(source="card_txn_feed")
+    .replace("SELECT p.txn_id, p.amt, p.is_fraud,", "SELECT p.seq_no, p.txn_id, p.amt,"))

@@ -191,3 +191,24 @@ FROM f1 JOIN auc USING (model_name)
 WHERE auc.roc_auc IS NOT NULL
 ORDER BY Combo_Score DESC, Model ASC LIMIT 1
 """
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH s AS ({SCORED_SET_SQL}),
+c AS (
+  SELECT model_name,
+         count(*) FILTER (WHERE is_fraud = 0 AND prediction = 0) AS TN,
+         count(*) FILTER (WHERE is_fraud = 0 AND prediction = 1) AS FP,
+         count(*) FILTER (WHERE is_fraud = 1 AND prediction = 0) AS FN,
+         count(*) FILTER (WHERE is_fraud = 1 AND prediction = 1) AS TP
+  FROM s GROUP BY model_name),
+auc AS ({ROC_AUC_BY_MODEL_SQL})
+SELECT model_name,
+       coalesce((TP + TN) / NULLIF(TP + TN + FP + FN, 0), 0) AS Accuracy,
+       coalesce(TP / NULLIF(TP + FP, 0), 0) AS Precision,
+       coalesce(TP / NULLIF(TP + FN, 0), 0) AS Recall,
+       coalesce(2 * TP / NULLIF(2 * TP + FP + FN, 0), 0) AS "F1-Score",
+       auc.roc_auc AS "ROC-AUC",
+       (coalesce(2 * TP / NULLIF(2 * TP + FP + FN, 0), 0) + auc.roc_auc) / 2 AS Combo_Score,
+       TN, FP, FN, TP
+FROM c JOIN auc USING (model_name)
+"""

@@ -133,3 +133,11 @@ def ordered(df: DataFrame, by: Sequence[str], descending: Sequence[bool] | None
     flags = descending or [False] * len(by)
     return df.orderBy(*[F.desc_nulls_last(c) if d else F.asc_nulls_last(c)
                         for c, d in zip(by, flags)])
+
+
+# Reference SQL (DuckDB): the first 300,000 training payments in txn_id order.
+# Copies of a key are identical, so the order among them does not matter.
+FIRST_N_TRANSACTIONS_SQL = """
+SELECT txn_id, trans_date_trans_time, category, amt, dob, is_fraud
+FROM card_txn_train ORDER BY txn_id LIMIT 300000
+"""

@@ -61,3 +61,11 @@ def parse_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed payment rows from raw CSV export lines; bad lines set aside."""
     quarantine = fresh_path(spark, "csv_rejects")
     return parse_csv_files(spark, csv_lines_table(spark, data_dir), quarantine)
+
+
+# Reference SQL (DuckDB): rows landed per target equal the source row counts.
+LOAD_RAW_TRANSACTIONS_SQL = """
+SELECT 'fraud_train' AS "table", count(*) AS rows FROM card_txn_train
+UNION ALL
+SELECT 'fraud_test', count(*) FROM card_txn_test
+"""

@@ -133,3 +133,32 @@ def category_counts(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 def read_category_counts(spark: SparkSession, target: str) -> DataFrame:
     return read_current(spark, target, CATEGORY_COUNTS_SCHEMA, ["category"])
+
+
+# Reference SQL (DuckDB) over a view named card_txn_feed: what each feed job
+# holds once every delivery has been processed, however it was batched.
+INGEST_FEED_INCREMENTALLY_SQL = """
+SELECT seq_no, arrival_ts, txn_id, trans_date_trans_time,
+       CASE WHEN regexp_full_match(trans_date_trans_time,
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END AS trans_time,
+       cc_num, merchant, category, amt, dob,
+       CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(dob, '%Y-%m-%d') AS DATE) END AS birth_date,
+       state, trans_num, is_fraud
+FROM card_txn_feed
+"""
+
+DEDUPE_FEED_DELIVERIES_SQL = """
+SELECT txn_id, seq_no, arrival_ts, trans_date_trans_time, category, amt, is_fraud, deliveries
+FROM (SELECT *, count(*) OVER (PARTITION BY txn_id) AS deliveries,
+             row_number() OVER (PARTITION BY txn_id ORDER BY arrival_ts, seq_no) AS pick
+      FROM card_txn_feed)
+WHERE pick = 1
+"""
+
+STREAM_FRAUD_BY_CATEGORY_SQL = """
+SELECT category, count(DISTINCT txn_id) AS payments,
+       count(DISTINCT txn_id) FILTER (WHERE is_fraud = 1) AS fraud_cases
+FROM card_txn_feed GROUP BY category
+"""
