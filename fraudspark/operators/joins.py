@@ -1,8 +1,9 @@
 """Joins against small derived tables, broadcast only behind a size check.
 
 A per-category or per-bucket aggregate is usually tiny, but nothing in the
-data guarantees it.  ``attach_small`` counts the candidate side up to a cap;
-below the cap it ships those rows to every task as a local relation, above it
+data guarantees it.  ``attach_small`` fetches the candidate side only up to a
+row cap and measures the fetched rows against a byte budget; within both it
+ships those rows to every task as a broadcast local relation, beyond either it
 falls back to a shuffle join (where adaptive execution splits skewed keys).
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_CAP = 200_000
+BROADCAST_BYTE_CAP = 32 * 1024 * 1024
 
 
 def bounded_rows(df: DataFrame, cap: int):
@@ -22,12 +24,17 @@ def bounded_rows(df: DataFrame, cap: int):
     return rows if len(rows) <= cap else None
 
 
+def _approx_bytes(rows) -> int:
+    return sum(len(repr(tuple(r))) for r in rows)
+
+
 def attach_small(big: DataFrame, small: DataFrame, on: str | Sequence[str],
-                 how: str = "left", cap: int = BROADCAST_ROW_CAP) -> DataFrame:
+                 how: str = "left", cap: int = BROADCAST_ROW_CAP,
+                 byte_cap: int = BROADCAST_BYTE_CAP) -> DataFrame:
     """Join ``big`` with a derived ``small`` table, broadcasting it when it is
     proven small, and shuffling both sides otherwise."""
     rows = bounded_rows(small, cap)
-    if rows is None:
+    if rows is None or _approx_bytes(rows) > byte_cap:
         return big.join(small, on=on, how=how)
     spark = big.sparkSession
     local = spark.createDataFrame(rows, schema=small.schema)

@@ -41,18 +41,19 @@ def latest_scores(scores: DataFrame, holdout: DataFrame, model: str = "model_nam
     or it has no holdout row with a label.  Holdout copies count once.
 
     Plan: labels collapse to one row per payment; the join on the payment key
-    shuffles both sides by that key, and the per-(model, payment) pick then
-    runs without a further shuffle, because the join's partitioning already
-    clusters it.
+    shuffles both sides by that key.  The pick is then two hash aggregates
+    (highest score per timestamp, then the score of the latest timestamp),
+    both clustered by the join's partitioning, so no further shuffle and no
+    sort is needed.
     """
     labels = (holdout.where(F.col(label).isNotNull()).groupBy(key)
               .agg(F.max(label).alias(label)))
     joined = scores.select(model, key, "scored_at", "score").join(labels, on=key, how="inner")
-    picked = (joined.groupBy(model, key)
-              .agg(F.max(F.struct("scored_at", "score")).alias("_last"),
-                   F.max(label).alias(label)))
-    return (picked.select(model, key, label, F.col("_last.score").alias("score"))
-            .where(F.col("score").isNotNull()))
+    per_time = (joined.groupBy(model, key, "scored_at")
+                .agg(F.max("score").alias("score"), F.max(label).alias(label)))
+    picked = (per_time.groupBy(model, key)
+              .agg(F.max_by("score", "scored_at").alias("score"), F.max(label).alias(label)))
+    return picked.select(model, key, label, "score").where(F.col("score").isNotNull())
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = (), label: str = "is_fraud",

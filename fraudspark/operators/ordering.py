@@ -118,10 +118,25 @@ def first_n(df: DataFrame, n: int, key: str = "txn_id",
     """The first ``n`` rows in ``key`` order (all rows when there are fewer).
 
     Copies of a key are identical, so which copies fall inside the cut does
-    not matter; the cut itself is exact.
+    not matter; the cut itself is exact.  When ``n`` is a small share of the
+    rows, a key cutoff from a quantile sketch first narrows the input (a
+    filter Parquet can push down), so only about ``n`` rows are ranked.
     """
-    carry = [c for c in (columns or df.columns) if c != key]
-    distinct = collapse_copies(df, [key], carry)
+    columns = list(columns or df.columns)
+    carry = [c for c in columns if c != key]
+    source = df.select(key, *carry)
+    total = source.count()
+    if total <= n:
+        return source
+    if n <= 0:
+        return source.limit(0)
+    share = min(1.0, 1.05 * n / total + 1e-4)
+    if share < 0.5:
+        cutoff = source.approxQuantile(key, [share], share / 20)[0]
+        narrowed = source.where(F.col(key) <= F.lit(cutoff))
+        if narrowed.count() >= n:
+            source = narrowed
+    distinct = collapse_copies(source, [key], carry)
     placed = running_before(distinct, [key], "copies")
     kept = (placed.where(F.col("before") < n)
             .withColumn("_take", F.least(F.col("copies"), F.lit(n) - F.col("before"))))
