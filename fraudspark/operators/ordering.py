@@ -27,7 +27,7 @@ from fraudspark.session import materialize
 
 # Rows one window task may sort when ranking inside a bucket.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
+MAX_BUCKETS = 100_000
 # Largest number of copies one output task generates for a single row.
 EXPAND_CHUNK = 100_000
 

@@ -14,6 +14,7 @@ once.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -47,7 +48,8 @@ class TrainingRun:
 
 
 def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
-                     candidates=None, fraction: float = 0.2, seed: int = 42) -> TrainingRun:
+                     candidates=None, fraction: float = 0.2, seed: int = 42,
+                     parallelism: int = 2) -> TrainingRun:
     """Fit every candidate, rank them on validation rows, save the winner.
 
     Writes the split rows (``split``), each fitted candidate (``models/<i>``)
@@ -62,12 +64,20 @@ def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
     fit_rows = rows.where(F.col("subset") == FIT)
     validation = rows.where(F.col("subset") == VALIDATION)
 
+    def fit_one(position: int, classifier) -> str:
+        path = f"{work_dir}/models/{position}"
+        models.fit(features, classifier, fit_rows).write().overwrite().save(path)
+        return path
+
+    # Candidates are independent: fit them as concurrent Spark jobs (as
+    # MLlib's tuning estimators do with their parallelism setting).
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
+        futures = [pool.submit(fit_one, i, clf) for i, (_, clf) in enumerate(candidates)]
+        saved = [f.result() for f in futures]
     paths, scored = {}, []
-    for position, (name, classifier) in enumerate(candidates):
-        fitted = models.fit(features, classifier, fit_rows)
-        paths[name] = f"{work_dir}/models/{position}"
-        fitted.write().overwrite().save(paths[name])
-        scored.append(models.score(fitted, validation, keep=("txn_id", "is_fraud"))
+    for position, ((name, _), path) in enumerate(zip(candidates, saved)):
+        paths[name] = path
+        scored.append(models.score(models.load(path), validation, keep=("txn_id", "is_fraud"))
                       .withColumn("Model", F.lit(name)).withColumn("position", F.lit(position)))
     union = scored[0]
     for part in scored[1:]:

@@ -6,16 +6,13 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 
-import duckdb
 import pytest
 
 from fraudspark.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["card_txn_train", "card_txn_test", "card_txn_feed", "txn_csv_lines", "model_scores"]
 
 
 def data_dir(name: str) -> str:
@@ -47,32 +44,3 @@ def odd() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables next to the scale folders")
     return path
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with one view per table of ``folder``."""
-    con = duckdb.connect()
-    for table in TABLES:
-        path = os.path.join(folder, f"{table}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def norm(value):
-    """Comparable form: floats rounded to 6 places, NaN as None, lists as tuples."""
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(norm(v) for v in value)
-    return value
-
-
-def rows_of(df) -> list:
-    return sorted((norm(tuple(r)) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list:
-    return sorted((norm(tuple(r)) for r in con.execute(sql).fetchall()), key=repr)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck, rows_of, sql_rows
+from support import duck, rows_of, sql_rows
 from pyspark.sql import functions as F
 
 from fraudspark.functions.calendar import TRANSACTION_CALENDAR_FEATURES_SQL

@@ -6,7 +6,7 @@ import csv
 import datetime as dt
 import re
 
-from conftest import duck, rows_of, sql_rows
+from support import duck, rows_of, sql_rows
 
 from fraudspark.operators.validation import VALIDATE_RAW_TRANSACTIONS_SQL
 from fraudspark.plans import loading

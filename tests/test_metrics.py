@@ -6,7 +6,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from conftest import duck, rows_of, sql_rows
+from support import duck, rows_of, sql_rows
 from pyspark.sql import functions as F
 
 from fraudspark.operators import metrics

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck, rows_of, sql_rows
+from support import duck, rows_of, sql_rows
 
 from fraudspark.operators import reports as ops
 from fraudspark.plans import reports

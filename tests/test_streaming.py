@@ -4,7 +4,7 @@ agreement with the same computation in batch."""
 from __future__ import annotations
 
 import pytest
-from conftest import rows_of
+from support import rows_of
 from pyspark.sql import functions as F
 
 from fraudspark.operators import models
