@@ -141,21 +141,25 @@ WHERE l.score IS NOT NULL
 """
 
 CONFUSION_MATRIX_BY_MODEL_SQL = f"""
-SELECT model_name,
-       count(*) FILTER (WHERE is_fraud = 0 AND prediction = 0) AS TN,
-       count(*) FILTER (WHERE is_fraud = 0 AND prediction = 1) AS FP,
-       count(*) FILTER (WHERE is_fraud = 1 AND prediction = 0) AS FN,
-       count(*) FILTER (WHERE is_fraud = 1 AND prediction = 1) AS TP
-FROM ({SCORED_SET_SQL}) s GROUP BY model_name
+SELECT m.model_name,
+       count(s.txn_id) FILTER (WHERE is_fraud = 0 AND prediction = 0) AS TN,
+       count(s.txn_id) FILTER (WHERE is_fraud = 0 AND prediction = 1) AS FP,
+       count(s.txn_id) FILTER (WHERE is_fraud = 1 AND prediction = 0) AS FN,
+       count(s.txn_id) FILTER (WHERE is_fraud = 1 AND prediction = 1) AS TP
+FROM (SELECT DISTINCT model_name FROM model_scores) m
+LEFT JOIN ({SCORED_SET_SQL}) s USING (model_name)
+GROUP BY m.model_name
 """
 
 FALSE_POSITIVE_RATE_BY_MODEL_SQL = f"""
-SELECT model_name,
-       count(*) FILTER (WHERE is_fraud = 0 AND prediction = 1) AS FP,
-       count(*) FILTER (WHERE is_fraud = 0 AND prediction = 0) AS TN,
-       count(*) FILTER (WHERE is_fraud = 0 AND prediction = 1)
-         / NULLIF(count(*) FILTER (WHERE is_fraud = 0), 0) AS false_positive_rate
-FROM ({SCORED_SET_SQL}) s GROUP BY model_name
+SELECT m.model_name,
+       count(s.txn_id) FILTER (WHERE is_fraud = 0 AND prediction = 1) AS FP,
+       count(s.txn_id) FILTER (WHERE is_fraud = 0 AND prediction = 0) AS TN,
+       count(s.txn_id) FILTER (WHERE is_fraud = 0 AND prediction = 1)
+         / NULLIF(count(s.txn_id) FILTER (WHERE is_fraud = 0), 0) AS false_positive_rate
+FROM (SELECT DISTINCT model_name FROM model_scores) m
+LEFT JOIN ({SCORED_SET_SQL}) s USING (model_name)
+GROUP BY m.model_name
 """
 
 ROC_AUC_BY_MODEL_SQL = f"""
@@ -168,9 +172,10 @@ pairs AS (
            AS credit
   FROM pos p JOIN neg n ON p.model_name = n.model_name GROUP BY p.model_name),
 counts AS (
-  SELECT model_name, count(*) FILTER (WHERE is_fraud = 1) AS positives,
-         count(*) FILTER (WHERE is_fraud = 0) AS negatives
-  FROM s GROUP BY model_name)
+  SELECT m.model_name, count(s.txn_id) FILTER (WHERE is_fraud = 1) AS positives,
+         count(s.txn_id) FILTER (WHERE is_fraud = 0) AS negatives
+  FROM (SELECT DISTINCT model_name FROM model_scores) m
+  LEFT JOIN s USING (model_name) GROUP BY m.model_name)
 SELECT c.model_name, c.positives, c.negatives,
        CASE WHEN c.positives > 0 AND c.negatives > 0
             THEN p.credit / (c.positives * c.negatives) END AS roc_auc

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudspark.operators import metrics
 from fraudspark.sources.tables import model_scores_table, holdout_table
@@ -14,20 +15,38 @@ def scored_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.withColumn("prediction", metrics.predict_flag("score"))
 
 
+def logged_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model with at least one logged score row."""
+    return model_scores_table(spark, data_dir).select("model_name").distinct()
+
+
+def _every_model(spark: SparkSession, data_dir: str, per_model: DataFrame,
+                 counts: list[str]) -> DataFrame:
+    """Per-model results for every logged model; a model whose rows were all
+    dropped gets zero counts."""
+    joined = logged_models(spark, data_dir).join(per_model, "model_name", "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in counts})
+
+
 def confusion_matrix_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """TN, FP, FN and TP of each deployed model on the labelled holdout."""
-    return metrics.confusion_counts(scored_set(spark, data_dir), ["model_name"])
+    counts = metrics.confusion_counts(scored_set(spark, data_dir), ["model_name"])
+    return _every_model(spark, data_dir, counts, ["TN", "FP", "FN", "TP"]) \
+        .select("model_name", "TN", "FP", "FN", "TP")
 
 
 def false_positive_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of legitimate holdout payments each model wrongly flags."""
-    counts = metrics.rates(metrics.confusion_counts(scored_set(spark, data_dir), ["model_name"]))
-    return counts.select("model_name", "FP", "TN", "false_positive_rate")
+    counts = metrics.confusion_counts(scored_set(spark, data_dir), ["model_name"])
+    every = _every_model(spark, data_dir, counts, ["TN", "FP", "FN", "TP"])
+    return metrics.rates(every).select("model_name", "FP", "TN", "false_positive_rate")
 
 
 def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC-AUC of each model's logged scores, ties counting half."""
-    return metrics.roc_auc(scored_set(spark, data_dir), ["model_name"])
+    auc = metrics.roc_auc(scored_set(spark, data_dir), ["model_name"])
+    return _every_model(spark, data_dir, auc, ["positives", "negatives"]) \
+        .select("model_name", "positives", "negatives", "roc_auc")
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,29 @@ SQL_CASES = [
 def test_model_reports_match_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert rows_of(job(spark, path)) == sql_rows(duck(path), sql)
+
+
+def test_model_with_every_row_dropped_still_reported(spark, tmp_path):
+    # Made-up log: model 'gone' only has a NULL latest score, 'kept' a real one.
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.createDataFrame([
+        ("gone", 1, None, "2025-01-02 00:00:00"), ("gone", 1, 0.9, "2025-01-01 00:00:00"),
+        ("kept", 1, 0.8, "2025-01-01 00:00:00"), ("kept", 2, 0.1, "2025-01-01 00:00:00"),
+    ], "model_name string, txn_id long, score double, scored_at string") \
+        .withColumn("scored_at", F.col("scored_at").cast("timestamp_ntz")) \
+        .write.parquet(str(folder / "model_scores.parquet"))
+    from fraudspark.sources.tables import TRANSACTION_SCHEMA
+    rows = [tuple([k] + [None] * 21 + [y]) for k, y in ((1, 1), (2, 0))]
+    spark.createDataFrame(rows, TRANSACTION_SCHEMA).write.parquet(str(folder / "card_txn_test.parquet"))
+    path = str(folder)
+    cm = {r.model_name: tuple(r)[1:] for r in evaluation.confusion_matrix_by_model(spark, path).collect()}
+    assert cm == {"gone": (0, 0, 0, 0), "kept": (1, 0, 0, 1)}
+    fpr = {r.model_name: tuple(r)[1:] for r in evaluation.false_positive_rate_by_model(spark, path).collect()}
+    assert fpr == {"gone": (0, 0, None), "kept": (0, 1, 0.0)}
+    auc = {r.model_name: tuple(r)[1:] for r in evaluation.roc_auc_by_model(spark, path).collect()}
+    assert auc == {"gone": (0, 0, None), "kept": (1, 1, 1.0)}
+    con = duck(path)
+    assert rows_of(evaluation.roc_auc_by_model(spark, path)) == sql_rows(con, metrics.ROC_AUC_BY_MODEL_SQL)
+    assert rows_of(evaluation.confusion_matrix_by_model(spark, path)) == \
+        sql_rows(con, metrics.CONFUSION_MATRIX_BY_MODEL_SQL)
