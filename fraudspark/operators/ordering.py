@@ -46,7 +46,7 @@ def collapse_copies(df: DataFrame, keys: Sequence[str], carry: Sequence[str] = (
 
 def running_before(df: DataFrame, order: Sequence[str], weight: str,
                    partition: Sequence[str] = (), output: str = "before",
-                   rows_per_bucket: int = ROWS_PER_BUCKET,
+                   rows_per_bucket: int | None = None,
                    materialized: bool = False) -> DataFrame:
     """Add ``output`` = total ``weight`` of the rows ordered before each row.
 
@@ -57,6 +57,7 @@ def running_before(df: DataFrame, order: Sequence[str], weight: str,
     """
     # The input is read by several small jobs below: compute it once.
     base = df if materialized else materialize(df, "ranking_input")
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     rows = base.count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
     before_in_bucket = Window.partitionBy(*partition, "_bucket").orderBy(*order) \
@@ -87,7 +88,7 @@ def running_before(df: DataFrame, order: Sequence[str], weight: str,
         .drop("_bucket", "_offset")
 
 
-def expand_copies(df: DataFrame, count: str, chunk: int = EXPAND_CHUNK,
+def expand_copies(df: DataFrame, count: str, chunk: int | None = None,
                   materialized: bool = False) -> DataFrame:
     """Repeat each row ``count`` times; rows with a count of 0 or NULL vanish.
 
@@ -97,6 +98,7 @@ def expand_copies(df: DataFrame, count: str, chunk: int = EXPAND_CHUNK,
     once first unless ``materialized`` says it already is a written table.
     """
     spark = df.sparkSession
+    chunk = chunk or EXPAND_CHUNK
     columns = df.columns
     source = df if materialized else materialize(df, "expand_input")
     positive = source.where(F.col(count) > 0)
