@@ -20,8 +20,11 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudspark.functions.calendar import age_in_years, is_night, is_weekend, parse_date, parse_time
 from fraudspark.operators.encoding import VOCABULARY_CAP, flags, position_lookup
@@ -29,6 +32,25 @@ from fraudspark.operators.joins import bounded_rows
 from fraudspark.operators.spend import category_means, ratio
 
 FEATURE_COLUMNS = ["amt", "age", "is_night", "is_weekend", "atm_to_cat_avg_ratio"]
+# The raw columns the features are derived from, plus the label.
+MODEL_INPUTS = ["amt", "trans_date_trans_time", "category", "dob", "is_fraud"]
+RAW_ONLY = ["trans_date_trans_time", "dob", "hour"]
+
+
+def select_inputs(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project the model inputs and any key columns (the scan reads only these)."""
+    return df.select(*keep, *[c for c in MODEL_INPUTS if c not in keep])
+
+
+def drop_raw(df: DataFrame) -> DataFrame:
+    """Drop the raw time and birth-date text (and an hour column, if any)."""
+    return df.drop(*RAW_ONLY)
+
+
+def booleans_to_int(df: DataFrame) -> DataFrame:
+    """Cast every boolean column to 0/1 integers."""
+    return df.withColumns({f.name: F.col(f.name).cast("int") for f in df.schema.fields
+                           if isinstance(f.dataType, T.BooleanType)})
 
 
 def _floats_or_none(value):

@@ -111,6 +111,11 @@ def top_features(importance: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*ordering))).orderBy("rank")
 
 
+def save(model: PipelineModel, path: str) -> None:
+    """Persist a fitted pipeline (feature state included), replacing ``path``."""
+    model.write().overwrite().save(path)
+
+
 def load(path: str) -> PipelineModel:
     """Load a saved pipeline; fails when nothing is saved at ``path``."""
     return PipelineModel.load(path)

@@ -124,3 +124,11 @@ def test_feature_job_matches_sql(spark, request, folder, job, sql):
 def test_calendar_features_match_sql(spark, odd):
     assert rows_of(features.transaction_calendar_features(spark, odd)) == \
         sql_rows(duck(odd), TRANSACTION_CALENDAR_FEATURES_SQL)
+
+
+def test_input_helpers(spark):
+    df = _edge(spark).withColumn("is_fraud", F.lit(1)).withColumn("flag", F.lit(True))
+    assert featurizer.select_inputs(df, keep=["txn_id"]).columns == \
+        ["txn_id", "amt", "trans_date_trans_time", "category", "dob", "is_fraud"]
+    assert "dob" not in featurizer.drop_raw(df).columns
+    assert dict(featurizer.booleans_to_int(df).dtypes)["flag"] == "int"
