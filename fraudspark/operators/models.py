@@ -39,7 +39,10 @@ def random_forest(trees: int = 100, max_depth: int = 12, max_bins: int = 64,
     return RandomForestClassifier(
         labelCol=LABEL, featuresCol="features", numTrees=trees, maxDepth=max_depth,
         maxBins=max_bins, featureSubsetStrategy="sqrt", impurity="gini", seed=seed,
-        minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=512)
+        minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=512,
+        # Keep each row's current tree node with the rows instead of
+        # re-descending every tree per level (checkpointed every 10 levels).
+        cacheNodeIds=True, checkpointInterval=10)
 
 
 def boosted_trees(rounds: int = 100, learning_rate: float = 0.1, max_depth: int = 5,
