@@ -101,6 +101,58 @@ def eda_report(df: DataFrame, label: str = LABEL, category: str = "category",
             .groupBy("report", "bucket").agg(F.count(F.lit(1)).alias("cases")))
 
 
+def fraud_rate_by_category(df: DataFrame, category: str = "category",
+                           label: str = LABEL) -> DataFrame:
+    """Labelled payments, fraud cases and fraud rate per category.
+
+    Unlike the fraud count, the rate shows which categories are risky
+    relative to their volume.  Rows without a label are left out.
+    """
+    labelled = df.where(F.col(label).isNotNull())
+    counts = labelled.groupBy(F.col(category).alias("category")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col(label) == 1).alias("fraud_cases"))
+    return counts.withColumn("fraud_rate", F.col("fraud_cases") / F.col("payments"))
+
+
+def top_fraud_merchants(df: DataFrame, top: int = 10, merchant: str = "merchant",
+                        label: str = LABEL) -> DataFrame:
+    """The merchants with the most fraud cases, with their payments and rate.
+
+    Merchant volume follows a power law (one merchant can carry a large share
+    of all rows); the counts are partial aggregates, so a hot merchant ships
+    one row per task.  Ties go to the merchant first in code-point order,
+    NULL last.
+    """
+    counts = (df.groupBy(F.col(merchant).alias("merchant"))
+              .agg(F.count_if(F.col(label) == 1).alias("fraud_cases"),
+                   F.count(F.lit(1)).alias("payments"))
+              .where(F.col("fraud_cases") > 0))
+    ordering = [F.desc("fraud_cases"), F.asc_nulls_last("merchant")]
+    top_rows = counts.orderBy(*ordering).limit(top)
+    return (top_rows.withColumn("fraud_rate", F.col("fraud_cases") / F.col("payments"))
+            .withColumn("rank", F.row_number().over(Window.orderBy(*ordering)))
+            .orderBy("rank"))
+
+
+def amount_profile_by_class(df: DataFrame, amt: str = "amt", label: str = LABEL) -> DataFrame:
+    """Amount statistics per label: how fraud amounts differ from legitimate ones.
+
+    ``payments`` counts rows, ``with_amount`` rows with an amount; the mean,
+    spread and range ignore missing amounts.  Reversals (negative amounts)
+    are counted separately.
+    """
+    a = F.col(amt)
+    return df.groupBy(F.col(label).alias("is_fraud")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count(a).alias("with_amount"),
+        F.avg(a).alias("avg_amt"),
+        F.stddev_samp(a).alias("stddev_amt"),
+        F.min(a).alias("min_amt"),
+        F.max(a).alias("max_amt"),
+        F.count_if(a < 0).alias("reversals"))
+
+
 # Reference SQL (DuckDB) for the reports, over a view named card_txn_train.
 _PARSED_TRAIN = """
     SELECT *,
@@ -174,3 +226,28 @@ SELECT 'by_day_type', CASE WHEN isodow(ts) IN (6, 7) THEN 'Weekend' ELSE 'Weekda
        count(*)
 FROM ({_PARSED_TRAIN}) t WHERE is_fraud = 1 GROUP BY 2
 """
+
+FRAUD_RATE_BY_CATEGORY_SQL = """
+SELECT category, count(*) AS payments, count(*) FILTER (WHERE is_fraud = 1) AS fraud_cases,
+       count(*) FILTER (WHERE is_fraud = 1) / count(*) AS fraud_rate
+FROM card_txn_train WHERE is_fraud IS NOT NULL GROUP BY category
+"""
+
+TOP_FRAUD_MERCHANTS_SQL = """
+SELECT merchant, fraud_cases, payments, fraud_cases / payments AS fraud_rate,
+       CAST(rank AS INTEGER) AS rank
+FROM (SELECT merchant, count(*) FILTER (WHERE is_fraud = 1) AS fraud_cases,
+             count(*) AS payments,
+             row_number() OVER (ORDER BY count(*) FILTER (WHERE is_fraud = 1) DESC,
+                                merchant ASC NULLS LAST) AS rank
+      FROM card_txn_train GROUP BY merchant
+      HAVING count(*) FILTER (WHERE is_fraud = 1) > 0)
+WHERE rank <= 10
+"""
+
+AMOUNT_PROFILE_BY_CLASS_SQL = """
+SELECT is_fraud, count(*) AS payments, count(amt) AS with_amount, avg(amt) AS avg_amt,
+       stddev_samp(amt) AS stddev_amt, min(amt) AS min_amt, max(amt) AS max_amt,
+       count(*) FILTER (WHERE amt < 0) AS reversals
+FROM card_txn_train GROUP BY is_fraud
+"""

@@ -45,3 +45,18 @@ def fraud_hotspots_by_state(spark: SparkSession, data_dir: str, top: int = 10) -
 def fraud_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reports in one result, computed in a single pass."""
     return reports.eda_report(train_table(spark, data_dir))
+
+
+def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories are risky relative to their volume."""
+    return reports.fraud_rate_by_category(train_table(spark, data_dir))
+
+
+def top_fraud_merchants(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The merchants with the most fraud cases."""
+    return reports.top_fraud_merchants(train_table(spark, data_dir), top=top)
+
+
+def amount_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fraud amounts differ from legitimate ones."""
+    return reports.amount_profile_by_class(train_table(spark, data_dir))

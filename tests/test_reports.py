@@ -16,6 +16,9 @@ CASES = [
     (reports.fraud_by_day_type, ops.FRAUD_BY_DAY_TYPE_SQL),
     (reports.fraud_hotspots_by_state, ops.FRAUD_HOTSPOTS_BY_STATE_SQL),
     (reports.fraud_eda_report, ops.FRAUD_EDA_REPORT_SQL),
+    (reports.fraud_rate_by_category, ops.FRAUD_RATE_BY_CATEGORY_SQL),
+    (reports.top_fraud_merchants, ops.TOP_FRAUD_MERCHANTS_SQL),
+    (reports.amount_profile_by_class, ops.AMOUNT_PROFILE_BY_CLASS_SQL),
 ]
 
 
