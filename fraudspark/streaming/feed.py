@@ -57,35 +57,44 @@ def read_feed(spark: SparkSession, source: str, files_per_batch: int = 1,
     return reader.parquet(source)
 
 
-def _run_to_completion(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable)."""
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def _start(writer, checkpoint: str, every: str | None = None):
+    """Start a stream with its checkpoint.
+
+    Without ``every`` it processes everything available now and stops, which
+    suits scheduled incremental runs; with ``every`` (e.g. ``"1 minute"``) it
+    keeps running on that trigger and the running query is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
-def _append_files(stream: DataFrame, target: str, checkpoint: str) -> None:
-    _run_to_completion(stream.writeStream.format("parquet").outputMode("append")
-                       .option("path", target), checkpoint)
+def _append_files(stream: DataFrame, target: str, checkpoint: str, every: str | None):
+    return _start(stream.writeStream.format("parquet").outputMode("append")
+                  .option("path", target), checkpoint, every)
 
 
-def land_feed(stream: DataFrame, target: str, checkpoint: str) -> None:
+def land_feed(stream: DataFrame, target: str, checkpoint: str, every: str | None = None):
     """Append every delivery, typed, to a folder table (one row per seq_no)."""
     landed = stream.withColumns({"trans_time": parse_time("trans_date_trans_time"),
                                  "birth_date": parse_date("dob")})
-    _append_files(landed.select(*LANDED_COLUMNS), target, checkpoint)
+    return _append_files(landed.select(*LANDED_COLUMNS), target, checkpoint, every)
 
 
 def featurize_feed(stream: DataFrame, features: PaymentFeaturesModel, target: str,
-                   checkpoint: str) -> None:
+                   checkpoint: str, every: str | None = None):
     """Append model features of every delivery under fitted training state."""
-    _append_files(features.transform(stream).select(*FEED_FEATURE_COLUMNS), target, checkpoint)
+    return _append_files(features.transform(stream).select(*FEED_FEATURE_COLUMNS), target,
+                         checkpoint, every)
 
 
 def score_feed(spark: SparkSession, stream: DataFrame, model_path: str, target: str,
-               checkpoint: str) -> None:
+               checkpoint: str, every: str | None = None):
     """Append the saved model's score and flag for every delivery.
 
     Raises when no model is saved at ``model_path``.
@@ -93,10 +102,11 @@ def score_feed(spark: SparkSession, stream: DataFrame, model_path: str, target:
     if not path_exists(spark, model_path):
         raise FileNotFoundError(f"no saved model at {model_path}; train one first")
     scored = models.score(models.load(model_path), stream, keep=("seq_no", "txn_id"))
-    _append_files(scored, target, checkpoint)
+    return _append_files(scored, target, checkpoint, every)
 
 
-def first_deliveries(stream: DataFrame, target: str, checkpoint: str) -> None:
+def first_deliveries(stream: DataFrame, target: str, checkpoint: str,
+                     every: str | None = None):
     """Keep, per payment, its earliest delivery (ties to the smaller seq_no)
     and its delivery count, updated as redeliveries arrive."""
     first = F.min(F.struct("arrival_ts", "seq_no", "trans_date_trans_time", "category",
@@ -105,15 +115,16 @@ def first_deliveries(stream: DataFrame, target: str, checkpoint: str) -> None:
     rows = state.select("txn_id", "_first.seq_no", "_first.arrival_ts",
                         "_first.trans_date_trans_time", "_first.category", "_first.amt",
                         "_first.is_fraud", "deliveries")
-    _run_to_completion(rows.writeStream.outputMode("update").foreachBatch(UpsertLog(target)),
-                       checkpoint)
+    sink = UpsertLog(target, FIRST_DELIVERY_SCHEMA, ["txn_id"])
+    return _start(rows.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)
 
 
 def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:
     return read_current(spark, target, FIRST_DELIVERY_SCHEMA, ["txn_id"])
 
 
-def category_counts(stream: DataFrame, target: str, checkpoint: str) -> None:
+def category_counts(stream: DataFrame, target: str, checkpoint: str,
+                    every: str | None = None):
     """Running distinct payments and confirmed fraud per category.
 
     Each branch drops repeated (category, payment) pairs with keyed state, so
@@ -127,8 +138,8 @@ def category_counts(stream: DataFrame, target: str, checkpoint: str) -> None:
     counts = (payments.unionByName(frauds).groupBy("category")
               .agg(F.sum("_p").cast("long").alias("payments"),
                    F.sum("_f").cast("long").alias("fraud_cases")))
-    _run_to_completion(counts.writeStream.outputMode("update").foreachBatch(UpsertLog(target)),
-                       checkpoint)
+    sink = UpsertLog(target, CATEGORY_COUNTS_SCHEMA, ["category"])
+    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)
 
 
 def read_category_counts(spark: SparkSession, target: str) -> DataFrame:

@@ -4,9 +4,13 @@ Aggregations and deduplication emit *updated* rows per micro-batch (update
 output mode).  Each micro-batch is written to its own folder
 ``<path>/batch_id=<id>/attempt=<uuid>`` and committed by Spark's file commit
 protocol (a ``_SUCCESS`` marker).  A batch replayed after a failure is
-skipped when a committed attempt exists; nothing is ever deleted.  Readers
-take one committed attempt per batch and, per key, the row of the latest
-batch, which is the key's current value.
+skipped when a committed attempt exists; nothing is ever deleted.
+
+Readers take one committed attempt per batch and, per key, the row of the
+latest batch, which is the key's current value.  So that reads do not grow
+with the stream's age, every ``compact_every`` batches the writer also stores
+a snapshot of the current rows (``<path>/snapshot/batch_id=<id>/...``);
+readers start from the newest snapshot and add only the batches after it.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "_batch_id"
+COMPACT_EVERY = 50
 
 
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -41,19 +46,32 @@ def _committed_attempts(spark: SparkSession, path: str, batch: str = "*") -> dic
     return chosen
 
 
+def _write_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the one committed attempt of ``batch_id`` under ``path``."""
+    if _committed_attempts(df.sparkSession, path, str(batch_id)):
+        return
+    folder = f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")) \
+        .write.mode("errorifexists").parquet(folder)
+
+
 class UpsertLog:
-    """``foreachBatch`` writer that appends each micro-batch exactly once."""
+    """``foreachBatch`` writer that appends each micro-batch exactly once and
+    compacts the log every ``compact_every`` batches."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, schema: StructType, keys: Sequence[str],
+                 compact_every: int = COMPACT_EVERY):
         self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _committed_attempts(spark, self.path, str(batch_id)):
-            return
-        folder = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")) \
-            .write.mode("errorifexists").parquet(folder)
+        _write_once(batch.select(*self.schema.fieldNames()), self.path, batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = batch.sparkSession
+            current = read_current(spark, self.path, self.schema, self.keys)
+            _write_once(current, f"{self.path}/snapshot", batch_id)
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType,
@@ -62,8 +80,13 @@ def read_current(spark: SparkSession, path: str, schema: StructType,
 
     ``schema`` is the schema of the rows the stream emitted.
     """
-    folders = list(_committed_attempts(spark, path.rstrip("/")).values())
+    path = path.rstrip("/")
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+    snapshots = _committed_attempts(spark, f"{path}/snapshot")
+    start = max(snapshots) if snapshots else -1
+    folders = [f for b, f in _committed_attempts(spark, path).items() if b > start]
+    if start >= 0:
+        folders.append(snapshots[start])
     if not folders:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(full).parquet(*folders)

@@ -100,3 +100,19 @@ def test_feed_features_equal_holdout_style_features(spark, odd):
     state = fit_features(train_table(spark, odd))
     a = feature_jobs.featurize(state, feed_table(spark, odd).withColumn("is_fraud", F.lit(None)))
     assert a.count() == feed_table(spark, odd).count()
+
+
+def test_upsert_log_compaction_keeps_current_rows(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from fraudspark.streaming.sinks import UpsertLog, read_current
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    sink = UpsertLog(str(tmp_path / "log"), schema, ["k"], compact_every=2)
+    # Made-up updates: key 'a' changes in batches 0, 2 and 3; 'b' only in 1.
+    updates = [[("a", 1)], [("b", 5)], [("a", 2)], [("a", 3), (None, 7)]]
+    for batch_id, rows in enumerate(updates):
+        sink(spark.createDataFrame(rows, schema), batch_id)
+    sink(spark.createDataFrame([("a", 99)], schema), 2)   # replay: already committed
+    got = sorted(map(tuple, read_current(spark, str(tmp_path / "log"), schema, ["k"]).collect()),
+                 key=repr)
+    assert got == sorted([("a", 3), ("b", 5), (None, 7)], key=repr)
