@@ -54,11 +54,6 @@ def boosted_trees(rounds: int = 100, learning_rate: float = 0.1, max_depth: int
         lossType="logistic", featureSubsetStrategy="all", checkpointInterval=10)
 
 
-def feature_names(features: PaymentFeaturesModel) -> list[str]:
-    """Model input names in vector order."""
-    return features.featureNames()
-
-
 def pipeline(features: PaymentFeaturesModel, classifier) -> Pipeline:
     """Feature state + imputation + assembly + classifier, as one pipeline."""
     stage = features.copy({features.flagColumns: True})

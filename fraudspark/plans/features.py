@@ -4,7 +4,6 @@ fitted training feature table, capped inputs and the validation split."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudspark.functions.calendar import calendar_features
 from fraudspark.operators import encoding, ordering, sampling, spend
@@ -128,10 +127,3 @@ def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout payment featurized with the training state."""
     model = fit_features(train_table(spark, data_dir))
     return featurize(model, holdout_table(spark, data_dir))
-
-
-def holdout_features_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout features plus the raw category, for inspection."""
-    model = fit_features(train_table(spark, data_dir))
-    return model.transform(holdout_table(spark, data_dir)).select(
-        *FEATURE_OUTPUT, F.col("category"))

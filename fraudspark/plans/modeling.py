@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fraudspark.operators import models
 from fraudspark.operators.featurizer import fit_features
-from fraudspark.operators.metrics import best_of, leaderboard
+from fraudspark.operators.metrics import leaderboard
 from fraudspark.operators.sampling import FIT, VALIDATION, stratified_split
 from fraudspark.session import fresh_path, path_exists
 from fraudspark.sources.files import read_written, write_table
@@ -174,8 +174,3 @@ def random_forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFram
 def boosted_trees_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 boosting rounds fitted on all labelled training rows score the holdout."""
     return _fit_all_and_score(spark, data_dir, models.boosted_trees())
-
-
-def best_candidate(board: DataFrame) -> DataFrame:
-    """The selected candidate of a leaderboard."""
-    return best_of(board, "Model")
