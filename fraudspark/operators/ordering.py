@@ -28,6 +28,10 @@ from fraudspark.session import materialize
 # Rows one window task may sort when ranking inside a bucket.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 100_000
+# Up to this many rows one task ranks them all; above it, buckets are cut
+# for parallelism too, but no smaller than MIN_BUCKET_ROWS.
+SINGLE_TASK_ROWS = 1_000_000
+MIN_BUCKET_ROWS = 250_000
 # Largest number of copies one output task generates for a single row.
 EXPAND_CHUNK = 100_000
 
@@ -59,7 +63,12 @@ def running_before(df: DataFrame, order: Sequence[str], weight: str,
     base = df if materialized else materialize(df, "ranking_input")
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     rows = base.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
+    buckets = math.ceil(rows / rows_per_bucket)
+    if rows > SINGLE_TASK_ROWS:
+        # Enough buckets to keep every core busy, each still a sizeable task.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        buckets = max(buckets, min(2 * cores, math.ceil(rows / MIN_BUCKET_ROWS)))
+    buckets = max(1, min(MAX_BUCKETS, buckets))
     before_in_bucket = Window.partitionBy(*partition, "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     if buckets == 1:
