@@ -12,7 +12,7 @@ Anything else becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -96,15 +96,12 @@ def day_type(ts: Column | str) -> Column:
     return F.when(is_weekend(ts) == 1, F.lit(WEEKEND)).otherwise(F.lit(WEEKDAY))
 
 
-def calendar_features(time_text: Column | str = "trans_date_trans_time",
-                      dob_text: Column | str = "dob") -> dict[str, Column]:
-    """Every calendar-derived column of a payment, keyed by output name."""
-    ts = parse_time(time_text)
-    birth = parse_date(dob_text)
+def derived_from_parsed(ts: Column | str, birth: Column | str) -> dict[str, Column]:
+    """Age, hour, flags, band and day type from an already parsed time and
+    birth date (parse once in an earlier projection, derive many times)."""
+    ts, birth = _col(ts), _col(birth)
     age = age_in_years(ts, birth)
     return {
-        "trans_time": ts,
-        "birth_date": birth,
         "age": age,
         "hour": hour_of_day(ts),
         "is_night": is_night(ts),
@@ -114,6 +111,25 @@ def calendar_features(time_text: Column | str = "trans_date_trans_time",
     }
 
 
+def with_calendar_features(df: DataFrame, time_text: str = "trans_date_trans_time",
+                           dob_text: str = "dob") -> DataFrame:
+    """Add ``trans_time``, ``birth_date`` and every derived calendar column.
+
+    The texts are parsed once, in their own projection.
+    """
+    parsed = df.withColumns({"trans_time": parse_time(time_text),
+                             "birth_date": parse_date(dob_text)})
+    return parsed.withColumns(derived_from_parsed("trans_time", "birth_date"))
+
+
+def calendar_features(time_text: Column | str = "trans_date_trans_time",
+                      dob_text: Column | str = "dob") -> dict[str, Column]:
+    """Every calendar-derived column of a payment as standalone expressions."""
+    ts = parse_time(time_text)
+    birth = parse_date(dob_text)
+    return {"trans_time": ts, "birth_date": birth, **derived_from_parsed(ts, birth)}
+
+
 # Reference SQL (DuckDB): calendar columns of every holdout payment, over a
 # view named card_txn_test.
 TRANSACTION_CALENDAR_FEATURES_SQL = """

@@ -54,21 +54,35 @@ def position_lookup(values: Sequence[str], category: Column | str) -> Column:
     return F.try_element_at(lookup, _col(category))
 
 
-def flags(category: Column | str, values: Sequence[str], drop_first: bool = True) -> Column:
-    """One 0/1 flag per value (the first left out when ``drop_first``)."""
-    positions = list(range(2 if drop_first else 1, len(values) + 1))
+def flags_from_position(pos: Column, width: int, drop_first: bool = True) -> Column:
+    """Flags from a precomputed 1-based vocabulary position (NULL = no flag)."""
+    positions = list(range(2 if drop_first else 1, width + 1))
     if not positions:
         return F.array().cast("array<int>")
-    pos = position_lookup(values, category)
     if len(positions) <= _EXPLICIT_FLAGS_MAX:
         return F.array(*[F.when(pos == p, 1).otherwise(0) for p in positions])
     return F.transform(F.lit(positions), lambda p: F.when(p == pos, 1).otherwise(0))
 
 
+def flags(category: Column | str, values: Sequence[str], drop_first: bool = True) -> Column:
+    """One 0/1 flag per value (the first left out when ``drop_first``).
+
+    For use inside a larger expression; ``one_hot`` is cheaper on wide
+    vocabularies because it looks the position up once per row.
+    """
+    return flags_from_position(position_lookup(values, category), len(values), drop_first)
+
+
 def one_hot(df: DataFrame, values: Sequence[str], column: str = "category",
             output: str = "category_flags", drop_first: bool = True) -> DataFrame:
-    """Add the flag array of ``column`` against a fixed vocabulary."""
-    return df.withColumn(output, flags(column, values, drop_first))
+    """Add the flag array of ``column`` against a fixed vocabulary.
+
+    The vocabulary position is looked up once per row in its own projection;
+    the flags then compare integers.
+    """
+    staged = df.withColumn("_pos", position_lookup(values, column))
+    return staged.withColumn(output, flags_from_position(F.col("_pos"), len(values), drop_first)) \
+        .drop("_pos")
 
 
 def one_hot_observed(df: DataFrame, column: str = "category", cap: int = VOCABULARY_CAP):
@@ -78,8 +92,8 @@ def one_hot_observed(df: DataFrame, column: str = "category", cap: int = VOCABUL
     row) and ``observed_flags``, plus the observed value list.
     """
     observed = vocabulary(df, column, cap)
-    out = (df.withColumn("observed_values", F.lit(observed).cast("array<string>"))
-           .withColumn("observed_flags", flags(column, observed, drop_first=False)))
+    out = one_hot(df.withColumn("observed_values", F.lit(observed).cast("array<string>")),
+                  observed, column, "observed_flags", drop_first=False)
     return out, observed
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudspark.functions.calendar import age_in_years, is_night, is_weekend, parse_date, parse_time
-from fraudspark.operators.encoding import VOCABULARY_CAP, flags, position_lookup
+from fraudspark.operators.encoding import VOCABULARY_CAP, flags_from_position, position_lookup
 from fraudspark.operators.joins import bounded_rows
 from fraudspark.operators.spend import category_means, ratio
 
@@ -135,26 +135,32 @@ class PaymentFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, Default
         means = self.getCategoryMeans()
         category = F.col(self.getOrDefault(self.categoryCol))
         amount = F.col(self.getOrDefault(self.amountCol))
-        ts = parse_time(self.getOrDefault(self.timeCol))
-        birth = parse_date(self.getOrDefault(self.dobCol))
         if vocab:
             mean_lookup = F.map_from_arrays(F.lit(vocab),
                                             F.lit(means).cast("array<double>"))
             mean = F.try_element_at(mean_lookup, category)
         else:
             mean = F.lit(None).cast("double")
-        out = dataset.withColumns({
+        # Parse the texts and look the category up once, in their own
+        # projection; the feature columns then read these intermediate values.
+        staged = dataset.withColumns({
+            "_ts": parse_time(self.getOrDefault(self.timeCol)),
+            "_birth": parse_date(self.getOrDefault(self.dobCol)),
+            "_pos": position_lookup(vocab, category),
+            "_mean": mean,
+        })
+        ts, birth, pos = F.col("_ts"), F.col("_birth"), F.col("_pos")
+        out = staged.withColumns({
             "age": age_in_years(ts, birth),
             "is_night": is_night(ts),
             "is_weekend": is_weekend(ts),
-            "atm_to_cat_avg_ratio": ratio(amount, mean),
-            "category_flags": flags(category, vocab, drop_first=True),
+            "atm_to_cat_avg_ratio": ratio(amount, F.col("_mean")),
+            "category_flags": flags_from_position(pos, len(vocab), drop_first=True),
         })
         if self.getOrDefault(self.flagColumns):
-            pos = position_lookup(vocab, category)
             out = out.withColumns({name: F.when(pos == i + 2, 1.0).otherwise(0.0)
                                    for i, name in enumerate(self.flagColumnNames())})
-        return out
+        return out.drop("_ts", "_birth", "_pos", "_mean")
 
 
 def fit_features(train: DataFrame, **params) -> PaymentFeaturesModel:

@@ -85,8 +85,10 @@ def eda_report(df: DataFrame, label: str = LABEL, category: str = "category",
     Each row contributes one ``class_balance`` entry; a fraud row also one
     entry per fraud report.  The entries are counted together.
     """
-    ts = parse_time(time_text)
-    age = age_in_years(ts, parse_date(dob_text))
+    # Parse once in its own projection; the four fraud entries reuse it.
+    df = df.withColumns({"_ts": parse_time(time_text), "_birth": parse_date(dob_text)})
+    ts = F.col("_ts")
+    age = age_in_years(ts, F.col("_birth"))
     balance = F.struct(F.lit("class_balance").alias("report"),
                        F.col(label).cast("string").alias("bucket"))
     fraud_entries = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudspark.functions.calendar import calendar_features
+from fraudspark.functions.calendar import with_calendar_features
 from fraudspark.operators import encoding, ordering, sampling, spend
 from fraudspark.operators.featurizer import PaymentFeaturesModel, fit_features
 from fraudspark.session import fresh_path
@@ -19,8 +19,9 @@ FEATURE_OUTPUT = ["txn_id", "amt", "is_fraud", "age", "is_night", "is_weekend",
 def transaction_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed time and birth date of every holdout payment, with age, hour,
     night and weekend flags, age band and day type."""
-    cols = calendar_features()
-    return holdout_table(spark, data_dir).select("txn_id", *[c.alias(n) for n, c in cols.items()])
+    columns = ["txn_id", "trans_time", "birth_date", "age", "hour", "is_night", "is_weekend",
+               "age_group", "day_type"]
+    return with_calendar_features(holdout_table(spark, data_dir)).select(*columns)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
