@@ -6,14 +6,16 @@ candidate on the fitting part, rank the candidates on the validation part by
 Combo_Score = (F1 + ROC-AUC) / 2, and save the winning pipeline without
 refitting.  Scoring jobs load that saved pipeline and fail if it is missing.
 
-A fitted result is remembered per session and training table, so several
-reports over the same training run (scores, importances, leaderboard) train
-once.
+Completed training runs are kept in a registry under the shared checkpoint
+folder, keyed by the training table (location, size, modification time) and
+the model settings, so every report over the same run (leaderboard, scores,
+importances, stream scoring) trains once, across jobs and sessions.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,9 +27,9 @@ from fraudspark.operators import models
 from fraudspark.operators.featurizer import fit_features
 from fraudspark.operators.metrics import leaderboard
 from fraudspark.operators.sampling import FIT, VALIDATION, stratified_split
-from fraudspark.session import fresh_path, path_exists
+from fraudspark.session import checkpoint_root, fresh_path, materialize, path_exists
 from fraudspark.sources.files import read_written, write_table
-from fraudspark.sources.tables import TRAIN_TABLE, table_path, holdout_table, train_table
+from fraudspark.sources.tables import TRAIN_TABLE, holdout_table, table_path, train_table
 
 RAW_INPUTS = ["trans_date_trans_time", "dob", "amt", "category"]
 FOREST = "Random Forest"
@@ -82,34 +84,88 @@ def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
     union = scored[0]
     for part in scored[1:]:
         union = union.unionByName(part)
-    board = leaderboard(union, ["Model", "position"]).orderBy("position")
-    write_table(board, f"{work_dir}/leaderboard")
-    board = read_written(spark, f"{work_dir}/leaderboard").orderBy("position")
+    board = materialize(leaderboard(union, ["Model", "position"]), "leaderboard")
     best_row = (board.where(F.col("Combo_Score").isNotNull())
                 .orderBy(F.desc("Combo_Score"), F.asc("position")).first())
     best = best_row["Model"] if best_row else candidates[0][0]
+    write_table(board.withColumn("selected", F.col("Model") == F.lit(best)),
+                f"{work_dir}/leaderboard")
     best_path = f"{work_dir}/best_model"
     PipelineModel.load(paths[best]).write().overwrite().save(best_path)
-    return TrainingRun(board, best, paths, best_path)
+    return TrainingRun(board.orderBy("position"), best, paths, best_path)
+
+
+# Bump when the candidates' settings change, so saved runs are not reused.
+MODEL_SETTINGS_VERSION = "forest-100x12x64+boosted-100x5x0.1-v1"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
 
+def _table_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Location, total size and latest modification time of the training table."""
+    fs, path = _fs(spark, table_path(data_dir, TRAIN_TABLE))
+    summary = fs.getContentSummary(path)
+    latest = max((s.getModificationTime() for s in fs.listStatus(path)), default=0) \
+        if fs.getFileStatus(path).isDirectory() else fs.getFileStatus(path).getModificationTime()
+    qualified = str(fs.makeQualified(path).toString())
+    return f"{qualified}|{summary.getLength()}|{latest}|{MODEL_SETTINGS_VERSION}"
 
-_RUNS: dict[tuple, TrainingRun] = {}
 
+def _registry(spark: SparkSession, data_dir: str) -> str:
+    """Folder of saved training runs for this training table and settings.
+
+    Lives under the configured ``spark.checkpoint.dir`` (shared by every
+    session of the cluster) rather than under one context's checkpoint folder.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    key = hashlib.sha1(_table_fingerprint(spark, data_dir).encode()).hexdigest()[:20]
+    return f"{base.rstrip('/')}/fraudspark/model_registry/{key}"
+
+
+def _completed_run(spark: SparkSession, registry: str) -> TrainingRun | None:
+    fs, path = _fs(spark, registry)
+    if not fs.exists(path):
+        return None
+    markers = sorted(str(s.getPath().getName()) for s in fs.listStatus(path)
+                     if str(s.getPath().getName()).startswith("_COMPLETE_"))
+    if not markers:
+        return None
+    work_dir = f"{registry}/{markers[0][len('_COMPLETE_'):]}"
+    board = read_written(spark, f"{work_dir}/leaderboard").orderBy("position")
+    rows = board.select("Model", "position", "selected").collect()
+    best = next(r["Model"] for r in rows if r["selected"])
+    paths = {r["Model"]: f"{work_dir}/models/{r['position']}" for r in rows}
+    return TrainingRun(board.drop("selected"), best, paths, f"{work_dir}/best_model")
 
-def _training_key(spark: SparkSession, data_dir: str) -> tuple:
-    path = table_path(data_dir, TRAIN_TABLE)
-    stamp = os.stat(path).st_mtime_ns if os.path.exists(path) else None
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir), stamp
+
+_RUNS: dict[str, TrainingRun] = {}
 
 
 def training_run(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The session's training run for this training table, trained on first use."""
-    key = _training_key(spark, data_dir)
-    run = _RUNS.get(key)
-    if run is None or not path_exists(spark, run.best_path):
-        run = train_and_select(spark, train_table(spark, data_dir),
-                               fresh_path(spark, "training"))
-        _RUNS[key] = run
+    """The saved training run for this training table, trained on first use.
+
+    A completed run (marked only after its winner is saved) is reused by later
+    jobs and sessions; a changed training table or changed settings start a
+    new one.
+    """
+    registry = _registry(spark, data_dir)
+    run = _RUNS.get(registry)
+    if run is not None and path_exists(spark, run.best_path):
+        return run
+    run = _completed_run(spark, registry)
+    if run is None:
+        attempt = uuid.uuid4().hex
+        run = train_and_select(spark, train_table(spark, data_dir), f"{registry}/{attempt}")
+        fs, _ = _fs(spark, registry)
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{registry}/_COMPLETE_{attempt}")
+        fs.create(marker, False).close()
+    _RUNS[registry] = run
     return run
 
 
