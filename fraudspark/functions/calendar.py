@@ -130,7 +130,7 @@ def calendar_features(time_text: Column | str = "trans_date_trans_time",
     return {"trans_time": ts, "birth_date": birth, **derived_from_parsed(ts, birth)}
 
 
-# Reference SQL (DuckDB): calendar columns of every holdout payment, over a
+# Expected results as DuckDB SQL: calendar columns of every holdout payment, over a
 # view named card_txn_test.
 TRANSACTION_CALENDAR_FEATURES_SQL = """
 SELECT txn_id, ts AS trans_time, birth AS birth_date,

@@ -123,7 +123,7 @@ def unseen_categories(test: DataFrame, train: DataFrame, column: str = "category
     return test_counts.join(seen, on=column, how="left_anti")
 
 
-# Reference SQL (DuckDB) over views named card_txn_train and card_txn_test.
+# Expected results as DuckDB SQL over views named card_txn_train and card_txn_test.
 CATEGORY_VOCABULARY_SQL = """
 SELECT category, CAST(row_number() OVER (ORDER BY category) AS INTEGER) AS position
 FROM (SELECT DISTINCT category FROM card_txn_train WHERE category IS NOT NULL)

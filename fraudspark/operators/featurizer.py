@@ -168,7 +168,7 @@ def fit_features(train: DataFrame, **params) -> PaymentFeaturesModel:
     return PaymentFeatures(**params).fit(train)
 
 
-# Reference SQL (DuckDB): training features with training state, over views
+# Expected results as DuckDB SQL: training features with training state, over views
 # card_txn_train and card_txn_test.  {source} is the table being featurized.
 _FEATURES_SQL_TEMPLATE = """
 WITH vocab AS (

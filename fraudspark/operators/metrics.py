@@ -4,9 +4,9 @@ MLlib's evaluators are not used: their F1 is class-weighted and their ROC-AUC
 is binned.  Here every metric is exact:
 
 * one aggregation pass yields the confusion counts TN, FP, FN, TP, from which
-  accuracy, precision, recall, F1 and the false-positive rate follow (0 where
-  the reference library reports 0 on an empty denominator, NULL for the
-  false-positive rate and AUC when undefined);
+  accuracy, precision, recall, F1 and the false-positive rate follow (0 on an
+  empty denominator, except NULL for the false-positive rate and AUC when
+  undefined);
 * ROC-AUC groups rows by distinct score, takes a running count of negatives
   in score order (bucketed, see ``ordering``) and sums
   ``positives x (negatives below + negatives tied / 2)``, so ties count half.
@@ -125,7 +125,7 @@ def best_of(board: DataFrame, name: str, output_name: str = "Model") -> DataFram
             .select(F.col(name).alias(output_name), "Combo_Score"))
 
 
-# Reference SQL (DuckDB) over views named model_scores and card_txn_test.
+# Expected results as DuckDB SQL over views named model_scores and card_txn_test.
 SCORED_SET_SQL = """
 WITH labels AS (
   SELECT txn_id, max(is_fraud) AS is_fraud FROM card_txn_test

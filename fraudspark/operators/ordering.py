@@ -161,7 +161,7 @@ def ordered(df: DataFrame, by: Sequence[str], descending: Sequence[bool] | None
                         for c, d in zip(by, flags)])
 
 
-# Reference SQL (DuckDB): the first 300,000 training payments in txn_id order.
+# Expected results as DuckDB SQL: the first 300,000 training payments in txn_id order.
 # Copies of a key are identical, so the order among them does not matter.
 FIRST_N_TRANSACTIONS_SQL = """
 SELECT txn_id, trans_date_trans_time, category, amt, dob, is_fraud

@@ -155,7 +155,7 @@ def amount_profile_by_class(df: DataFrame, amt: str = "amt", label: str = LABEL)
         F.count_if(a < 0).alias("reversals"))
 
 
-# Reference SQL (DuckDB) for the reports, over a view named card_txn_train.
+# Expected results as DuckDB SQL for the reports, over a view named card_txn_train.
 _PARSED_TRAIN = """
     SELECT *,
            CASE WHEN regexp_full_match(trans_date_trans_time,

@@ -83,7 +83,7 @@ def spend_ratio_by_batch(df: DataFrame, batch_rows: int = 200_000, key: str = "t
         "_rows").drop("_rows")
 
 
-# Reference SQL (DuckDB) over views named card_txn_train and card_txn_test.
+# Expected results as DuckDB SQL over views named card_txn_train and card_txn_test.
 CATEGORY_SPEND_MEANS_SQL = """
 SELECT category, avg(amt) AS avg_amt, count(amt) AS amt_rows
 FROM card_txn_train WHERE category IS NOT NULL GROUP BY category

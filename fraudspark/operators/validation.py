@@ -25,7 +25,7 @@ def bad_date_texts(df: DataFrame, source: str, key: str = "txn_id") -> DataFrame
             .where("bad").drop("bad"))
 
 
-# Reference SQL (DuckDB) over views card_txn_train and card_txn_test.
+# Expected results as DuckDB SQL over views card_txn_train and card_txn_test.
 VALIDATE_RAW_TRANSACTIONS_SQL = """
 WITH raw AS (
   SELECT 'train' AS source, txn_id, trans_date_trans_time, dob FROM card_txn_train

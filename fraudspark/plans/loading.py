@@ -63,7 +63,7 @@ def parse_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_csv_files(spark, csv_lines_table(spark, data_dir), quarantine)
 
 
-# Reference SQL (DuckDB): rows landed per target equal the source row counts.
+# Expected results as DuckDB SQL: rows landed per target equal the source row counts.
 LOAD_RAW_TRANSACTIONS_SQL = """
 SELECT 'fraud_train' AS "table", count(*) AS rows FROM card_txn_train
 UNION ALL

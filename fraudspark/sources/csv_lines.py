@@ -86,7 +86,7 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     types = [T.LongType()] + [f.dataType for f in TRANSACTION_SCHEMA.fields]
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_FIELD_PATTERN), 1)
     # Staged projections: each field's text, then its typed value, then the
-    # line's verdict.  Each stage reads the previous stage's columns, which
+    # line's outcome.  Each stage reads the previous stage's columns, which
     # keeps every generated method small and evaluates each field once.
     texts = (text.where(~F.col("line").rlike(r"^\s*$"))
              .select("file_name", "line_no", "line",
@@ -110,10 +110,10 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                          F.concat(F.lit(f"expected {EXPECTED_FIELDS} fields, found "),
                                   count.cast("string")))
                    .otherwise(F.nullif(F.concat_ws("; ", *problems), F.lit(""))))
-    judged = typed.select("file_name", "line_no", "line", line_reason.alias("_line_reason"),
+    checked_lines = typed.select("file_name", "line_no", "line", line_reason.alias("_line_reason"),
                           *names)
     # The file's header decides whether its data lines can be read at all.
-    joined = (attach_small(judged, headers, on="file_name", how="inner")
+    joined = (attach_small(checked_lines, headers, on="file_name", how="inner")
               .where(F.col("line") != F.col("_header")))
     reason = F.when(~F.col("_header_ok"),
                     F.lit("header does not name the declared columns")) \

@@ -11,8 +11,8 @@ point without losing or repeating a delivery:
 * stateful jobs (first delivery per payment, running counts per category)
   keep keyed state in the state store and emit updated rows to an upsert log.
 
-No watermark is used: the contracts merge deliveries however late, so keyed
-state is kept for every payment (RocksDB holds it off-heap).
+No watermark is used: deliveries are merged however late they arrive, so
+keyed state is kept for every payment (RocksDB holds it off-heap).
 """
 
 from __future__ import annotations
@@ -146,7 +146,7 @@ def read_category_counts(spark: SparkSession, target: str) -> DataFrame:
     return read_current(spark, target, CATEGORY_COUNTS_SCHEMA, ["category"])
 
 
-# Reference SQL (DuckDB) over a view named card_txn_feed: what each feed job
+# Expected results as DuckDB SQL over a view named card_txn_feed: what each feed job
 # holds once every delivery has been processed, however it was batched.
 INGEST_FEED_INCREMENTALLY_SQL = """
 SELECT seq_no, arrival_ts, txn_id, trans_date_trans_time,

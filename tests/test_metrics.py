@@ -38,7 +38,7 @@ def test_metric_cases(spark, case):
 
 
 def test_published_confusion_matrix(spark):
-    # The reference's published holdout counts, expanded back into rows.
+    # Holdout counts of a 0.4%-positive evaluation, expanded back into rows.
     rows = [(0, 0.1)] * 99516 + [(0, 0.9)] * 82 + [(1, 0.1)] * 157 + [(1, 0.9)] * 245
     board = metrics.leaderboard(_scored(spark, rows), ["model"]).first()
     assert (board.TN, board.FP, board.FN, board.TP) == (99516, 82, 157, 245)

@@ -1,4 +1,4 @@
-"""Fraud reports against DuckDB reference SQL, at sf0.01 and on odd rows."""
+"""Fraud reports against their DuckDB SQL, at sf0.01 and on odd rows."""
 
 from __future__ import annotations
 
