@@ -94,6 +94,12 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), label: str = "is_fraud",
                  .groupBy(*by, score)
                  .agg(F.count_if(F.col(label) == 1).alias("_pos"),
                       F.count_if(F.col(label) == 0).alias("_neg")))
+    return auc_from_score_counts(per_score, by, score)
+
+
+def auc_from_score_counts(per_score: DataFrame, by: Sequence[str] = (),
+                          score: str = "score") -> DataFrame:
+    """ROC-AUC from one row per (group, distinct score) with ``_pos``/``_neg`` counts."""
     placed = running_before(per_score, [score], "_neg", partition=list(by), output="_neg_below")
     # Twice the pair credit, in exact decimal arithmetic.
     credit = (F.col("_pos").cast("decimal(38,0)")
@@ -101,7 +107,9 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), label: str = "is_fraud",
     totals = placed.groupBy(*by).agg(F.sum("_pos").alias("positives"),
                                      F.sum("_neg").alias("negatives"),
                                      F.sum(credit).alias("_credit2"))
-    pairs2 = (F.col("positives") * F.col("negatives") * 2).cast("decimal(38,0)")
+    # Cast before multiplying: positives x negatives can pass 2^63 on big tables.
+    pairs2 = (F.col("positives").cast("decimal(38,0)") * F.col("negatives").cast("decimal(38,0)")
+              * 2)
     auc = F.when(pairs2 > 0, (F.col("_credit2") / pairs2).cast("double"))
     return totals.select(*by, "positives", "negatives", auc.alias("roc_auc"))
 

@@ -114,3 +114,15 @@ def test_model_with_every_row_dropped_still_reported(spark, tmp_path):
     assert rows_of(evaluation.roc_auc_by_model(spark, path)) == sql_rows(con, metrics.ROC_AUC_BY_MODEL_SQL)
     assert rows_of(evaluation.confusion_matrix_by_model(spark, path)) == \
         sql_rows(con, metrics.CONFUSION_MATRIX_BY_MODEL_SQL)
+
+
+def test_auc_denominator_does_not_overflow(spark):
+    # Made-up per-score counts as large as a very big table would give:
+    # 3e9 positives and 4e12 negatives, so positives x negatives > 2^63.
+    per_score = spark.createDataFrame([("m", 0.9, 2 * 10**9, 10**12), ("m", 0.1, 10**9, 3 * 10**12)],
+                                      "model string, score double, _pos long, _neg long")
+    auc = metrics.auc_from_score_counts(per_score, ["model"]).first()
+    # High positives beat 3e12 lower negatives and tie 1e12; low positives tie 3e12.
+    expected = (2e9 * (3e12 + 0.5e12) + 1e9 * (0.5 * 3e12)) / (3e9 * 4e12)
+    assert (auc.positives, auc.negatives) == (3 * 10**9, 4 * 10**12)
+    assert auc.roc_auc == pytest.approx(expected)
