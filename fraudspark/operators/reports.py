@@ -32,7 +32,8 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
     counts = df.groupBy(F.col(label).alias("is_fraud")).agg(F.count(F.lit(1)).alias("Total"))
     # At most three groups (0, 1, NULL): a global window over them is free.
     with_total = counts.withColumn("_rows", F.sum("Total").over(Window.partitionBy()))
-    hundredths = F.expr("(Total * 20000 + _rows) div (_rows * 2)")
+    # Exact half-up rounding in decimals (no 64-bit overflow on huge counts).
+    hundredths = F.expr("(CAST(Total AS DECIMAL(38,0)) * 20000 + _rows) div (_rows * 2)")
     return with_total.select("is_fraud", "Total", (hundredths / 100.0).alias("Percent"))
 
 
