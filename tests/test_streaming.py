@@ -116,3 +116,20 @@ def test_upsert_log_compaction_keeps_current_rows(spark, tmp_path):
     got = sorted(map(tuple, read_current(spark, str(tmp_path / "log"), schema, ["k"]).collect()),
                  key=repr)
     assert got == sorted([("a", 3), ("b", 5), (None, 7)], key=repr)
+
+
+def test_continuous_trigger_lands_every_delivery_once(spark, odd, landing, tmp_path):
+    folder, deliver = landing
+    deliver(1)
+    target, checkpoint = str(tmp_path / "landed"), str(tmp_path / "ck")
+    query = feed.land_feed(_stream(spark, folder), target, checkpoint, every="1 second")
+    try:
+        query.processAllAvailable()
+        for part in range(2, PARTS + 1):
+            deliver(part)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    landed = spark.read.parquet(target)
+    total = feed_table(spark, odd).count()
+    assert landed.count() == landed.select("seq_no").distinct().count() == total
