@@ -57,6 +57,13 @@ def parse_csv_files(spark: SparkSession, lines: DataFrame, quarantine: str) -> D
     return valid
 
 
+def csv_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined export lines with file, line number, reason and text."""
+    quarantine = fresh_path(spark, "csv_rejects")
+    parse_csv_files(spark, csv_lines_table(spark, data_dir), quarantine)
+    return read_written(spark, quarantine)
+
+
 def parse_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed payment rows from raw CSV export lines; bad lines set aside."""
     quarantine = fresh_path(spark, "csv_rejects")

@@ -119,3 +119,19 @@ def test_read_csv_round_trip(spark, tmp_path):
                            T.StructField("amt", T.DoubleType())])
     got = [tuple(r) for r in read_csv(spark, str(path), schema).orderBy("txn_id").collect()]
     assert got == [(0, 1, 'a, "b" c', 1.5), (1, 2, None, None)]
+
+
+def test_every_data_line_is_parsed_or_quarantined(spark, odd):
+    valid = loading.parse_csv_export(spark, odd)
+    rejects = loading.csv_export_rejects(spark, odd)
+    con = duck(odd)
+    data_lines = con.execute("""
+        SELECT count(*) FROM (
+          SELECT file_name, rtrim(line, chr(13)) AS text,
+                 first_value(rtrim(line, chr(13))) OVER (PARTITION BY file_name ORDER BY line_no) AS head
+          FROM txn_csv_lines)
+        WHERE trim(text) <> '' AND text <> head""").fetchone()[0]
+    assert valid.count() + rejects.count() == data_lines
+    keys = valid.select("file_name", "line_no").intersect(rejects.select("file_name", "line_no"))
+    assert keys.count() == 0
+    assert rejects.where("reason IS NULL").count() == 0
