@@ -135,3 +135,13 @@ def test_every_data_line_is_parsed_or_quarantined(spark, odd):
     keys = valid.select("file_name", "line_no").intersect(rejects.select("file_name", "line_no"))
     assert keys.count() == 0
     assert rejects.where("reason IS NULL").count() == 0
+
+
+def test_jdbc_reader_needs_exactly_one_of_table_or_query(spark):
+    import pytest
+
+    from fraudspark.sources.jdbc import read_jdbc
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none:example")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none:example", table="t", query="SELECT 1")
