@@ -25,6 +25,26 @@ def bad_date_texts(df: DataFrame, source: str, key: str = "txn_id") -> DataFrame
             .where("bad").drop("bad"))
 
 
+def parse_times(df: DataFrame, strict: bool = False, time_text: str = "trans_date_trans_time",
+                dob_text: str = "dob") -> DataFrame:
+    """Add ``trans_time`` and ``birth_date`` parsed from their texts.
+
+    Unreadable texts become NULL.  With ``strict`` a present but unreadable
+    text is an error instead: one counting pass checks the input first and
+    the error names up to five offending values.
+    """
+    if strict:
+        bad = bad_date_texts(df.withColumnRenamed(time_text, "trans_date_trans_time")
+                             .withColumnRenamed(dob_text, "dob")
+                             .withColumn("_row", F.lit(None).cast("long")),
+                             "input", key="_row")
+        examples = [(r.field, r.value) for r in bad.limit(5).collect()]
+        if examples:
+            raise ValueError(f"unreadable date texts, for example {examples}")
+    return df.withColumns({"trans_time": CHECKED_FIELDS["trans_date_trans_time"](F.col(time_text)),
+                           "birth_date": CHECKED_FIELDS["dob"](F.col(dob_text))})
+
+
 # Expected results as DuckDB SQL over views card_txn_train and card_txn_test.
 VALIDATE_RAW_TRANSACTIONS_SQL = """
 WITH raw AS (

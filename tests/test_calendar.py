@@ -65,3 +65,18 @@ def test_timestamps_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hour == 2
+
+
+def test_strict_parsing_rejects_unreadable_text(spark):
+    import pytest
+
+    from fraudspark.operators.validation import parse_times
+    good = spark.createDataFrame([("2024-01-05 22:59:59", "1995-12-31"), (None, "")],
+                                 "trans_date_trans_time string, dob string")
+    assert parse_times(good, strict=True).where("trans_time IS NOT NULL").count() == 1
+    # Made-up impossible date.
+    bad = spark.createDataFrame([("2025-02-30 11:15:00", "1980-01-01")],
+                                "trans_date_trans_time string, dob string")
+    assert parse_times(bad).first().trans_time is None
+    with pytest.raises(ValueError, match="2025-02-30"):
+        parse_times(bad, strict=True)
