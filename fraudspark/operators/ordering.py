@@ -54,8 +54,8 @@ def running_before(df: DataFrame, order: Sequence[str], weight: str,
                    materialized: bool = False) -> DataFrame:
     """Add ``output`` = total ``weight`` of the rows ordered before each row.
 
-    Rows must be unique on ``partition`` + ``order`` and ``partition`` must be
-    non-NULL.  The leading order column must be numeric; bucket bounds are
+    Rows must be unique on ``partition`` + ``order`` (a NULL partition value
+    is a group of its own).  The leading order column must be numeric; bucket bounds are
     taken on it, so equal leading values always share a bucket.  Pass
     ``materialized=True`` when ``df`` is already a written table.
     """
@@ -91,7 +91,8 @@ def running_before(df: DataFrame, order: Sequence[str], weight: str,
     offsets = totals.select(*partition, "_bucket",
                             F.coalesce(F.sum("_total").over(earlier_buckets),
                                        F.lit(0)).alias("_offset"))
-    ranked = attach_small(bucketed, offsets, on=[*partition, "_bucket"], how="inner")
+    ranked = attach_small(bucketed, offsets, on=[*partition, "_bucket"], how="inner",
+                          null_safe=True)
     within = F.coalesce(F.sum(weight).over(before_in_bucket), F.lit(0))
     return ranked.withColumn(output, (F.col("_offset") + within).cast("long")) \
         .drop("_bucket", "_offset")

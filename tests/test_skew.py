@@ -75,3 +75,13 @@ def test_within_input_ratio_with_hot_category(spark):
                  for r in spend.spend_ratio_within_input(df).collect())
     expected = sorted((k, round(a / (sum(means[c]) / len(means[c])), 6)) for k, c, a, _ in rows)
     assert got == expected
+
+
+def test_ranking_keeps_null_groups(spark, tiny_buckets):
+    # Made-up scores where one group's name is NULL.
+    from fraudspark.operators import metrics
+    rows = [(g, s / 10, y) for g in ("a", None) for s, y in ((9, 1), (8, 0), (7, 1), (2, 0), (1, 0))]
+    df = spark.createDataFrame(rows, "model string, score double, is_fraud int")
+    got = {r.model: (r.positives, r.negatives, r.roc_auc)
+           for r in metrics.roc_auc(df, ["model"]).collect()}
+    assert got == {"a": (2, 3, pytest.approx(5 / 6)), None: (2, 3, pytest.approx(5 / 6))}
