@@ -80,3 +80,53 @@ def test_strict_parsing_rejects_unreadable_text(spark):
     assert parse_times(bad).first().trans_time is None
     with pytest.raises(ValueError, match="2025-02-30"):
         parse_times(bad, strict=True)
+
+
+def _python_time(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def _python_date(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d").date()
+    except ValueError:
+        return None
+
+
+def test_parsers_agree_with_python_on_generated_texts(spark):
+    import random
+    rnd = random.Random(5)
+    # Made-up texts around the format: real and impossible calendar values,
+    # wrong widths and separators, padding and junk.
+    texts = []
+    for _ in range(3000):
+        y, m, d = rnd.randint(1900, 2100), rnd.randint(0, 13), rnd.randint(0, 32)
+        h, mi, s = rnd.randint(0, 25), rnd.randint(0, 61), rnd.randint(0, 61)
+        base = f"{y:04d}-{m:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}"
+        choice = rnd.random()
+        if choice < 0.15:
+            base = base.replace("-", "/", 1)
+        elif choice < 0.25:
+            base = " " + base
+        elif choice < 0.3:
+            base = base[:-3]
+        elif choice < 0.35:
+            base = f"{y}-{m}-{d} {h}:{mi}:{s}"
+        texts.append(base)
+    dates = [t[:10] for t in texts] + ["0000-00-00", "19xx-01-01", "", None]
+    times = texts + ["unknown", "", None]
+    tdf = spark.createDataFrame([(t,) for t in times], "s string")
+    got_t = [r.v for r in tdf.select(parse_time("s").alias("v")).collect()]
+    assert got_t == [_python_time(t) for t in times]
+    ddf = spark.createDataFrame([(t,) for t in dates], "s string")
+    got_d = [r.v for r in ddf.select(parse_date("s").alias("v")).collect()]
+    assert got_d == [_python_date(t) for t in dates]
