@@ -4,6 +4,7 @@ fitted training feature table, capped inputs and the validation split."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudspark.functions.calendar import with_calendar_features
 from fraudspark.operators import encoding, ordering, sampling, spend
@@ -103,6 +104,25 @@ def featurize(model: PaymentFeaturesModel, df: DataFrame) -> DataFrame:
     return model.transform(df).select(*FEATURE_OUTPUT)
 
 
+def flatten_flags(df: DataFrame, flag_names: list[str],
+                  flags_col: str = "category_flags") -> DataFrame:
+    """One named 0/1 column per flag (``category_<value>``), for flat formats."""
+    others = [c for c in df.columns if c != flags_col]
+    return df.select(*others, *[F.col(flags_col)[i].alias(name)
+                                for i, name in enumerate(flag_names)])
+
+
+def write_features(df: DataFrame, path: str, model: PaymentFeaturesModel,
+                   fmt: str = "parquet") -> None:
+    """Replace the feature table at ``path``.
+
+    Parquet keeps the flags as one array column; CSV (with a header and no
+    index column) gets one ``category_<value>`` column per flag instead.
+    """
+    out = flatten_flags(df, model.flagNames()) if fmt == "csv" else df
+    write_table(out, path, fmt=fmt)
+
+
 def build_features_table(spark: SparkSession, train: DataFrame, target: str):
     """Fit the training state, write the feature table and the state.
 
@@ -112,7 +132,7 @@ def build_features_table(spark: SparkSession, train: DataFrame, target: str):
     """
     model = fit_features(train)
     model.write().overwrite().save(f"{target}/state")
-    write_table(featurize(model, train), f"{target}/features")
+    write_features(featurize(model, train), f"{target}/features", model)
     return model, spark.read.parquet(f"{target}/features")
 
 

@@ -132,3 +132,14 @@ def test_input_helpers(spark):
         ["txn_id", "amt", "trans_date_trans_time", "category", "dob", "is_fraud"]
     assert "dob" not in featurizer.drop_raw(df).columns
     assert dict(featurizer.booleans_to_int(df).dtypes)["flag"] == "int"
+
+
+def test_feature_csv_has_one_column_per_flag(spark, tmp_path):
+    df = _edge(spark).withColumn("is_fraud", F.lit(0))
+    model = featurizer.fit_features(df)
+    path = str(tmp_path / "features_csv")
+    features.write_features(features.featurize(model, df), path, model, fmt="csv")
+    back = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    assert back.columns[-2:] == ["category_grocery_pos", "category_misc"]
+    got = {r.txn_id: (r.category_grocery_pos, r.category_misc) for r in back.collect()}
+    assert got[1] == (1, 0) and got[7] == (0, 1) and got[8] == (0, 0)
