@@ -55,9 +55,9 @@ def running_before(df: DataFrame, order: Sequence[str], weight: str,
     """Add ``output`` = total ``weight`` of the rows ordered before each row.
 
     Rows must be unique on ``partition`` + ``order`` (a NULL partition value
-    is a group of its own).  The leading order column must be numeric; bucket bounds are
-    taken on it, so equal leading values always share a bucket.  Pass
-    ``materialized=True`` when ``df`` is already a written table.
+    is a group of its own).  The leading order column must be numeric; bucket
+    bounds are taken on it, so equal leading values always share a bucket.
+    Pass ``materialized=True`` when ``df`` is already a written table.
     """
     # The input is read by several small jobs below: compute it once.
     base = df if materialized else materialize(df, "ranking_input")
@@ -77,14 +77,13 @@ def running_before(df: DataFrame, order: Sequence[str], weight: str,
             .rowsBetween(Window.unboundedPreceding, -1)
         return base.withColumn(
             output, F.coalesce(F.sum(weight).over(within), F.lit(0)).cast("long"))
-    else:
-        lead = order[0]
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = base.approxQuantile(lead, probs, 1.0 / (4 * buckets))
-        splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
-        keyed = base.withColumn("_lead", F.col(lead).cast("double"))
-        bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket",
-                              handleInvalid="keep").transform(keyed).drop("_lead")
+    lead = order[0]
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = base.approxQuantile(lead, probs, 1.0 / (4 * buckets))
+    splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
+    keyed = base.withColumn("_lead", F.col(lead).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket",
+                          handleInvalid="keep").transform(keyed).drop("_lead")
     totals = bucketed.groupBy(*partition, "_bucket").agg(F.sum(weight).alias("_total"))
     earlier_buckets = Window.partitionBy(*partition).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
