@@ -154,7 +154,8 @@ def first_n(df: DataFrame, n: int, key: str = "txn_id",
     return expand_copies(kept, "_take").select(key, *carry)
 
 
-def ordered(df: DataFrame, by: Sequence[str], descending: Sequence[bool] | None = None) -> DataFrame:
+def ordered(df: DataFrame, by: Sequence[str],
+            descending: Sequence[bool] | None = None) -> DataFrame:
     """Sort a report; NULLs go last in either direction."""
     flags = descending or [False] * len(by)
     return df.orderBy(*[F.desc_nulls_last(c) if d else F.asc_nulls_last(c)

@@ -49,7 +49,8 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "txn_id"
     quotas = {r[label]: class_quota(r["n"], fraction) for r in sizes}
     if quotas:
         quota = F.try_element_at(
-            F.map_from_arrays(F.lit(list(quotas)), F.lit(list(quotas.values())).cast("array<long>")),
+            F.map_from_arrays(F.lit(list(quotas)),
+                              F.lit(list(quotas.values())).cast("array<long>")),
             F.col(label))
     else:
         quota = F.lit(0).cast("long")

@@ -11,7 +11,8 @@ from fraudspark.sources.tables import model_scores_table, holdout_table
 
 def scored_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest labelled score per (model, payment), with its 0/1 prediction."""
-    latest = metrics.latest_scores(model_scores_table(spark, data_dir), holdout_table(spark, data_dir))
+    latest = metrics.latest_scores(model_scores_table(spark, data_dir),
+                                   holdout_table(spark, data_dir))
     return latest.withColumn("prediction", metrics.predict_flag("score"))
 
 

@@ -51,7 +51,8 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_observed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout categories encoded over the values the holdout itself holds."""
-    encoded, _ = encoding.one_hot_observed(holdout_table(spark, data_dir).select("txn_id", "category"))
+    holdout = holdout_table(spark, data_dir).select("txn_id", "category")
+    encoded, _ = encoding.one_hot_observed(holdout)
     return encoded
 
 

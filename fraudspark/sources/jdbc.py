@@ -43,7 +43,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str | None = None,
         if partition_column is not None:
             reader = (reader.option("partitionColumn", partition_column)
                       .option("lowerBound", lower_bound).option("upperBound", upper_bound)
-                      .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism))
+                      .option("numPartitions",
+                              num_partitions or spark.sparkContext.defaultParallelism))
     else:
         reader = reader.option("query", query)
     for key, value in (properties or {}).items():
