@@ -13,45 +13,52 @@ integer comparisons that stay inside generated code.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudspark.operators.joins import bounded_rows
-
-# One-hot layouts wider than this are not sensible model inputs; a larger
-# distinct count means the column is not a category.
-VOCABULARY_CAP = 10_000
-# Up to this width flags are built as explicit comparisons (generated code);
-# beyond it as one higher-order function.
+# Up to this width flags are built as explicit comparisons and values are found
+# in a literal map (generated code); beyond it as one higher-order function and
+# by a broadcast join.
 _EXPLICIT_FLAGS_MAX = 512
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def vocabulary_table(df: DataFrame, column: str = "category") -> DataFrame:
+    """Distinct non-NULL values of ``column`` with their 1-based positions in
+    code-point order."""
+    distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
+    return distinct.withColumn("position", F.row_number().over(Window.orderBy(column)))
 
 
-def vocabulary(df: DataFrame, column: str = "category", cap: int = VOCABULARY_CAP) -> list[str]:
+def vocabulary(df: DataFrame, column: str = "category") -> list[str]:
     """Distinct non-NULL values of ``column`` in code-point order.
 
-    The distinct values are computed by Spark (partial + final aggregate);
-    only the capped result reaches the driver.
+    Every encoded row has a flag for each of them, so a list that fits in a
+    row of the result also fits in the driver.
     """
     distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    rows = bounded_rows(distinct, cap)
-    if rows is None:
-        raise ValueError(f"{column} has more than {cap} distinct values; not a category")
     # Python orders str by code point, the same order as Spark's binary strings.
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in distinct.collect())
 
 
-def position_lookup(values: Sequence[str], category: Column | str) -> Column:
-    """1-based position of the category in ``values``; NULL when absent."""
+def look_up(df: DataFrame, values: Sequence[str], column: str,
+            found: Mapping[str, tuple[Sequence, str]]) -> DataFrame:
+    """Add columns that hold something for each of ``values``, else NULL.
+
+    ``found`` gives each new column's entries, one per value, and its type.
+    """
     if not values:
-        return F.lit(None).cast("int")
-    lookup = F.map_from_arrays(F.lit(list(values)), F.lit(list(range(1, len(values) + 1))))
-    return F.try_element_at(lookup, _col(category))
+        return df.withColumns({name: F.lit(None).cast(kind) for name, (_, kind) in found.items()})
+    if len(values) <= _EXPLICIT_FLAGS_MAX:
+        return df.withColumns({
+            name: F.try_element_at(F.map_from_arrays(
+                F.lit(list(values)), F.lit(list(entries)).cast(f"array<{kind}>")), F.col(column))
+            for name, (entries, kind) in found.items()})
+    schema = ", ".join(["_value string", *[f"{name} {kind}" for name, (_, kind) in found.items()]])
+    table = df.sparkSession.createDataFrame(
+        list(zip(values, *[entries for entries, _ in found.values()])), schema)
+    return df.join(F.broadcast(table), F.col(column) == F.col("_value"), "left").drop("_value")
 
 
 def flags_from_position(pos: Column, width: int, drop_first: bool = True) -> Column:
@@ -64,15 +71,6 @@ def flags_from_position(pos: Column, width: int, drop_first: bool = True) -> Col
     return F.transform(F.lit(positions), lambda p: F.when(p == pos, 1).otherwise(0))
 
 
-def flags(category: Column | str, values: Sequence[str], drop_first: bool = True) -> Column:
-    """One 0/1 flag per value (the first left out when ``drop_first``).
-
-    For use inside a larger expression; ``one_hot`` is cheaper on wide
-    vocabularies because it looks the position up once per row.
-    """
-    return flags_from_position(position_lookup(values, category), len(values), drop_first)
-
-
 def one_hot(df: DataFrame, values: Sequence[str], column: str = "category",
             output: str = "category_flags", drop_first: bool = True) -> DataFrame:
     """Add the flag array of ``column`` against a fixed vocabulary.
@@ -80,18 +78,18 @@ def one_hot(df: DataFrame, values: Sequence[str], column: str = "category",
     The vocabulary position is looked up once per row in its own projection;
     the flags then compare integers.
     """
-    staged = df.withColumn("_pos", position_lookup(values, column))
+    staged = look_up(df, values, column, {"_pos": (range(1, len(values) + 1), "int")})
     return staged.withColumn(output, flags_from_position(F.col("_pos"), len(values), drop_first)) \
         .drop("_pos")
 
 
-def one_hot_observed(df: DataFrame, column: str = "category", cap: int = VOCABULARY_CAP):
+def one_hot_observed(df: DataFrame, column: str = "category"):
     """Flags over the values present in this input itself, none dropped.
 
     Returns the DataFrame with ``observed_values`` (the same array on every
     row) and ``observed_flags``, plus the observed value list.
     """
-    observed = vocabulary(df, column, cap)
+    observed = vocabulary(df, column)
     out = one_hot(df.withColumn("observed_values", F.lit(observed).cast("array<string>")),
                   observed, column, "observed_flags", drop_first=False)
     return out, observed
@@ -106,8 +104,13 @@ def align_flags(df: DataFrame, observed: Sequence[str], expected: Sequence[str],
     The index mapping is worked out once from the two value lists.
     """
     where = {v: i for i, v in enumerate(observed)}
-    elements = [F.col(flags_col)[where[v]] if v in where else F.lit(0) for v in expected]
-    aligned = F.array(*elements) if elements else F.array().cast("array<int>")
+    places = [where.get(v, -1) for v in expected]
+    if not places:
+        aligned = F.array()
+    elif len(places) <= _EXPLICIT_FLAGS_MAX:
+        aligned = F.array(*[F.col(flags_col)[p] if p >= 0 else F.lit(0) for p in places])
+    else:
+        aligned = F.transform(F.lit(places), lambda p: F.coalesce(F.get(flags_col, p), F.lit(0)))
     return df.withColumn(output, aligned.cast("array<int>"))
 
 

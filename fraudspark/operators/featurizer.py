@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudspark.functions.calendar import age_in_years, is_night, is_weekend, parse_date, parse_time
-from fraudspark.operators.encoding import VOCABULARY_CAP, flags_from_position, position_lookup
-from fraudspark.operators.joins import bounded_rows
+from fraudspark.operators.encoding import flags_from_position, look_up
 from fraudspark.operators.spend import category_means, ratio
 
 FEATURE_COLUMNS = ["amt", "age", "is_night", "is_weekend", "atm_to_cat_avg_ratio"]
@@ -88,10 +87,7 @@ class PaymentFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultP
     def _fit(self, dataset: DataFrame) -> PaymentFeaturesModel:
         category = self.getOrDefault(self.categoryCol)
         means = category_means(dataset, category, self.getOrDefault(self.amountCol))
-        rows = bounded_rows(means, VOCABULARY_CAP)
-        if rows is None:
-            raise ValueError(f"{category} has more than {VOCABULARY_CAP} distinct values")
-        rows = sorted(rows, key=lambda r: r[category])
+        rows = sorted(means.collect(), key=lambda r: r[category])
         model = PaymentFeaturesModel(vocabulary=[r[category] for r in rows],
                                      categoryMeans=[r["avg_amt"] for r in rows])
         return self._copyValues(model)
@@ -133,22 +129,15 @@ class PaymentFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, Default
     def _transform(self, dataset: DataFrame) -> DataFrame:
         vocab = self.getVocabulary()
         means = self.getCategoryMeans()
-        category = F.col(self.getOrDefault(self.categoryCol))
         amount = F.col(self.getOrDefault(self.amountCol))
-        if vocab:
-            mean_lookup = F.map_from_arrays(F.lit(vocab),
-                                            F.lit(means).cast("array<double>"))
-            mean = F.try_element_at(mean_lookup, category)
-        else:
-            mean = F.lit(None).cast("double")
         # Parse the texts and look the category up once, in their own
         # projection; the feature columns then read these intermediate values.
         staged = dataset.withColumns({
             "_ts": parse_time(self.getOrDefault(self.timeCol)),
             "_birth": parse_date(self.getOrDefault(self.dobCol)),
-            "_pos": position_lookup(vocab, category),
-            "_mean": mean,
         })
+        staged = look_up(staged, vocab, self.getOrDefault(self.categoryCol),
+                         {"_pos": (range(1, len(vocab) + 1), "int"), "_mean": (means, "double")})
         ts, birth, pos = F.col("_ts"), F.col("_birth"), F.col("_pos")
         out = staged.withColumns({
             "age": age_in_years(ts, birth),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudspark.operators.ordering import running_before
+from fraudspark.session import materialize
 
 THRESHOLD = 0.5
 
@@ -110,15 +111,31 @@ def auc_from_score_counts(per_score: DataFrame, by: Sequence[str] = (),
     # Cast before multiplying: positives x negatives can pass 2^63 on big tables.
     pairs2 = (F.col("positives").cast("decimal(38,0)") * F.col("negatives").cast("decimal(38,0)")
               * 2)
-    auc = F.when(pairs2 > 0, (F.col("_credit2") / pairs2).cast("double"))
+    auc = F.when(pairs2 > 0, F.col("_credit2").cast("double") / pairs2.cast("double"))
     return totals.select(*by, "positives", "negatives", auc.alias("roc_auc"))
 
 
 def leaderboard(scored: DataFrame, by: Sequence[str], label: str = "is_fraud",
                 score: str = "score", prediction: str = "prediction") -> DataFrame:
-    """One row per group: the five metrics and Combo_Score = (F1 + AUC) / 2."""
-    counts = rates(confusion_counts(scored, by, label, prediction))
-    auc = roc_auc(scored, by, label, score)
+    """One row per group: the five metrics and Combo_Score = (F1 + AUC) / 2.
+
+    The scored rows are read once, into counts per score; every metric follows
+    from those.
+    """
+    per_score = materialize(scored.groupBy(*by, score, prediction).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"),
+        F.count_if(F.col(label) == 0).alias("_neg")), "score_counts")
+    flagged = F.col(prediction) == 1
+
+    def total(count: str, rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col(count))), F.lit(0)).cast("long")
+
+    counts = rates(per_score.groupBy(*by).agg(
+        total("_neg", ~flagged).alias("TN"), total("_neg", flagged).alias("FP"),
+        total("_pos", ~flagged).alias("FN"), total("_pos", flagged).alias("TP")))
+    auc = auc_from_score_counts(
+        per_score.where(F.col(score).isNotNull()).groupBy(*by, score)
+        .agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")), by, score)
     board = counts.join(auc, on=list(by), how="left")
     return board.select(*by, "Accuracy", "Precision", "Recall", "F1-Score",
                         F.col("roc_auc").alias("ROC-AUC"),

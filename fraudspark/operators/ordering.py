@@ -116,7 +116,7 @@ def expand_copies(df: DataFrame, count: str, chunk: int | None = None,
     pieces = (large.withColumn("_piece", F.explode(F.sequence(
                   F.lit(0).cast("long"), F.expr(f"(`{count}` - 1) div {chunk}"))))
               .withColumn("_n", F.least(F.col(count) - F.col("_piece") * chunk, F.lit(chunk)))
-              .repartition(max(2, spark.sparkContext.defaultParallelism), "_piece")
+              .repartition(max(2, spark.sparkContext.defaultParallelism), columns[0], "_piece")
               .drop("_piece"))
     both = small.unionByName(pieces)
     return (both.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"),

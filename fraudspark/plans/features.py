@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fraudspark.functions.calendar import with_calendar_features
 from fraudspark.operators import encoding, ordering, sampling, spend
 from fraudspark.operators.featurizer import PaymentFeaturesModel, fit_features
-from fraudspark.session import fresh_path
+from fraudspark.session import job_path
 from fraudspark.sources.files import write_table
 from fraudspark.sources.tables import holdout_table, train_table
 
@@ -28,9 +28,7 @@ def transaction_calendar_features(spark: SparkSession, data_dir: str) -> DataFra
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct training categories with 1-based positions; position 1
     is the value left without a flag."""
-    vocab = encoding.vocabulary(train_table(spark, data_dir))
-    return spark.createDataFrame([(v, i) for i, v in enumerate(vocab, start=1)],
-                                 "category string, position int")
+    return encoding.vocabulary_table(train_table(spark, data_dir))
 
 
 def category_spend_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +138,7 @@ def build_features_table(spark: SparkSession, train: DataFrame, target: str):
 def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw training payment as a numeric feature row, with the vocabulary
     and category means fitted and kept as state."""
-    target = fresh_path(spark, "training_features")
+    target = job_path(spark, "training_features", data_dir)
     _, features = build_features_table(spark, train_table(spark, data_dir), target)
     return features
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudspark.operators.validation import bad_date_texts
-from fraudspark.session import fresh_path
+from fraudspark.session import job_path
 from fraudspark.sources.csv_lines import parse_export_lines
 from fraudspark.sources.files import read_written, row_counts, write_table
 from fraudspark.sources.tables import csv_lines_table, holdout_table, train_table
@@ -31,7 +31,7 @@ def load_exports(spark: SparkSession, train: DataFrame, test: DataFrame,
 
 def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both raw exports, with every column, as separate tables."""
-    target = fresh_path(spark, "raw_load")
+    target = job_path(spark, "raw_load", data_dir)
     return load_exports(spark, train_table(spark, data_dir), holdout_table(spark, data_dir), target)
 
 
@@ -45,7 +45,7 @@ def quarantine_bad_dates(spark: SparkSession, train: DataFrame, test: DataFrame,
 
 def validate_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw training and holdout rows with an unreadable time or birth date."""
-    quarantine = fresh_path(spark, "bad_dates")
+    quarantine = job_path(spark, "bad_dates", data_dir)
     return quarantine_bad_dates(spark, train_table(spark, data_dir),
                                 holdout_table(spark, data_dir), quarantine)
 
@@ -59,14 +59,14 @@ def parse_csv_files(spark: SparkSession, lines: DataFrame, quarantine: str) -> D
 
 def csv_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined export lines with file, line number, reason and text."""
-    quarantine = fresh_path(spark, "csv_rejects")
+    quarantine = job_path(spark, "csv_rejects", data_dir)
     parse_csv_files(spark, csv_lines_table(spark, data_dir), quarantine)
     return read_written(spark, quarantine)
 
 
 def parse_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed payment rows from raw CSV export lines; bad lines set aside."""
-    quarantine = fresh_path(spark, "csv_rejects")
+    quarantine = job_path(spark, "csv_rejects", data_dir)
     return parse_csv_files(spark, csv_lines_table(spark, data_dir), quarantine)
 
 

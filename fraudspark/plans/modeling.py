@@ -27,7 +27,7 @@ from fraudspark.operators import models
 from fraudspark.operators.featurizer import fit_features
 from fraudspark.operators.metrics import leaderboard
 from fraudspark.operators.sampling import FIT, VALIDATION, stratified_split
-from fraudspark.session import checkpoint_root, fresh_path, materialize, path_exists
+from fraudspark.session import fresh_path, job_path, materialize, path_exists, stable_path
 from fraudspark.sources.files import read_written, write_table
 from fraudspark.sources.tables import TRAIN_TABLE, holdout_table, table_path, train_table
 
@@ -61,7 +61,7 @@ def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
     features = fit_features(train)
     split = stratified_split(train.select("txn_id", "is_fraud", *RAW_INPUTS),
                              fraction=fraction, seed=seed, carry=RAW_INPUTS)
-    write_table(split.repartition(spark.sparkContext.defaultParallelism), f"{work_dir}/split")
+    write_table(split.hint("rebalance"), f"{work_dir}/split")
     rows = read_written(spark, f"{work_dir}/split")
     fit_rows = rows.where(F.col("subset") == FIT)
     validation = rows.where(F.col("subset") == VALIDATION)
@@ -95,8 +95,16 @@ def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
     return TrainingRun(board.orderBy("position"), best, paths, best_path)
 
 
-# Bump when the candidates' settings change, so saved runs are not reused.
-MODEL_SETTINGS_VERSION = "forest-100x12x64+boosted-100x5x0.1-v1"
+# Changes with the features that models learn from, so that saved runs are not reused.
+FEATURE_VERSION = 1
+
+
+def _settings() -> str:
+    """The candidates with every parameter that they are fitted with."""
+    return repr([(name, type(c).__name__, sorted((p.name, str(v)) for p, v in
+                                                 c.extractParamMap().items()
+                                                 if not p.name.endswith("Col")))
+                 for name, c in default_candidates()] + [FEATURE_VERSION])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -112,7 +120,7 @@ def _table_fingerprint(spark: SparkSession, data_dir: str) -> str:
     latest = max((s.getModificationTime() for s in fs.listStatus(path)), default=0) \
         if fs.getFileStatus(path).isDirectory() else fs.getFileStatus(path).getModificationTime()
     qualified = str(fs.makeQualified(path).toString())
-    return f"{qualified}|{summary.getLength()}|{latest}|{MODEL_SETTINGS_VERSION}"
+    return f"{qualified}|{summary.getLength()}|{latest}|{_settings()}"
 
 
 def _registry(spark: SparkSession, data_dir: str) -> str:
@@ -121,21 +129,20 @@ def _registry(spark: SparkSession, data_dir: str) -> str:
     Lives under the configured ``spark.checkpoint.dir`` (shared by every
     session of the cluster) rather than under one context's checkpoint folder.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
-        spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     key = hashlib.sha1(_table_fingerprint(spark, data_dir).encode()).hexdigest()[:20]
-    return f"{base.rstrip('/')}/fraudspark/model_registry/{key}"
+    return stable_path(spark, "model_registry", key)
 
 
 def _completed_run(spark: SparkSession, registry: str) -> TrainingRun | None:
     fs, path = _fs(spark, registry)
     if not fs.exists(path):
         return None
-    markers = sorted(str(s.getPath().getName()) for s in fs.listStatus(path)
+    markers = sorted((s.getModificationTime(), str(s.getPath().getName()))
+                     for s in fs.listStatus(path)
                      if str(s.getPath().getName()).startswith("_COMPLETE_"))
     if not markers:
         return None
-    work_dir = f"{registry}/{markers[0][len('_COMPLETE_'):]}"
+    work_dir = f"{registry}/{markers[-1][1][len('_COMPLETE_'):]}"
     board = read_written(spark, f"{work_dir}/leaderboard").orderBy("position")
     rows = board.select("Model", "position", "selected").collect()
     best = next(r["Model"] for r in rows if r["selected"])
@@ -143,35 +150,31 @@ def _completed_run(spark: SparkSession, registry: str) -> TrainingRun | None:
     return TrainingRun(board.drop("selected"), best, paths, f"{work_dir}/best_model")
 
 
-_RUNS: dict[str, TrainingRun] = {}
+def _publish_run(spark: SparkSession, data_dir: str, registry: str) -> TrainingRun:
+    """Train, and mark the run complete once its winner is saved."""
+    attempt = uuid.uuid4().hex
+    run = train_and_select(spark, train_table(spark, data_dir), f"{registry}/{attempt}")
+    fs, _ = _fs(spark, registry)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{registry}/_COMPLETE_{attempt}")
+    fs.create(marker, False).close()
+    return run
 
 
 def training_run(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The saved training run for this training table, trained on first use.
+    """The latest saved run for this training table, trained on first use.
 
-    A completed run (marked only after its winner is saved) is reused by later
-    jobs and sessions; a changed training table or changed settings start a
-    new one.
+    Other jobs and sessions reuse it; a changed training table or changed
+    settings need a new one.
     """
     registry = _registry(spark, data_dir)
-    run = _RUNS.get(registry)
-    if run is not None and path_exists(spark, run.best_path):
-        return run
-    run = _completed_run(spark, registry)
-    if run is None:
-        attempt = uuid.uuid4().hex
-        run = train_and_select(spark, train_table(spark, data_dir), f"{registry}/{attempt}")
-        fs, _ = _fs(spark, registry)
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            f"{registry}/_COMPLETE_{attempt}")
-        fs.create(marker, False).close()
-    _RUNS[registry] = run
-    return run
+    return _completed_run(spark, registry) or _publish_run(spark, data_dir, registry)
 
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation leaderboard of the candidates; the winner is saved."""
-    run = training_run(spark, data_dir)
+    """Train and compare the candidates anew, and save the winner for scoring.
+
+    Returns the validation leaderboard."""
+    run = _publish_run(spark, data_dir, _registry(spark, data_dir))
     return run.leaderboard.withColumn("selected", F.col("Model") == F.lit(run.best)) \
         .drop("position")
 
@@ -200,14 +203,14 @@ def score_holdout_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout payment scored by the saved winning model."""
     run = training_run(spark, data_dir)
     return score_saved(spark, run.best_path, holdout_table(spark, data_dir),
-                       fresh_path(spark, "holdout_scores"))
+                       job_path(spark, "holdout_scores", data_dir))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics and confusion counts of the saved winner on the labelled holdout."""
     run = training_run(spark, data_dir)
     scored = score_saved(spark, run.best_path, holdout_table(spark, data_dir),
-                         fresh_path(spark, "holdout_scores"), keep=("txn_id", "is_fraud"))
+                         job_path(spark, "evaluated_scores", data_dir), keep=("txn_id", "is_fraud"))
     labelled = scored.where(F.col("is_fraud").isNotNull()).withColumn("Model", F.lit(run.best))
     return leaderboard(labelled, ["Model"])
 

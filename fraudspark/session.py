@@ -9,6 +9,7 @@ mode, as in tests and on a laptop.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -73,8 +74,20 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def stable_path(spark: SparkSession, *parts: str) -> str:
-    """A fixed location under the work area, for state reused across runs."""
-    return "/".join([checkpoint_root(spark), "fraudspark", *parts])
+    """A fixed location under the work area, for tables that a rerun replaces.
+
+    Lies in the configured ``spark.checkpoint.dir`` itself, which all sessions
+    share, and not in one session's folder of it.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
+        spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([base.rstrip("/"), "fraudspark", *parts])
+
+
+def job_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps its output for one source folder; a rerun replaces it."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return stable_path(spark, job, source)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

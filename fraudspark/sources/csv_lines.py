@@ -9,8 +9,8 @@ columns.  Parsing runs entirely in JVM expressions:
 * a line must match the CSV grammar (fields separated by commas; a field in
   double quotes may hold commas, with inner quotes doubled); fields are
   extracted with one regular expression, unquoted, and an empty field is NULL;
-* a data line is valid when it has exactly 24 fields, its file's header
-  names the declared columns, and every typed field is NULL or parses
+* a data line is valid when it has exactly 24 fields and every typed field is
+  NULL or parses
   (integers as optionally signed digits, decimals as plain decimal numbers,
   times and birth dates as real calendar values).
 
@@ -33,24 +33,17 @@ EXPECTED_FIELDS = 1 + len(TRANSACTION_SCHEMA.fields)
 # The header line the declared schema implies: an unnamed index, then the names.
 EXPECTED_HEADER = "," + ",".join(f.name for f in TRANSACTION_SCHEMA.fields)
 
-_FIELD = r'"(?:[^"]|"")*+"|[^,"]*+'
-_LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+# A quoted field may hold commas; in others a double quote is a character like any.
+_FIELD = r'"(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*+'
+_LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _FIELD_PATTERN = rf",({_FIELD})"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-
-PARSED_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-     T.StructField(INDEX_COLUMN, T.LongType())]
-    + [T.StructField(f.name, {"trans_date_trans_time": T.TimestampNTZType(),
-                              "dob": T.DateType()}.get(f.name, f.dataType))
-       for f in TRANSACTION_SCHEMA.fields])
-
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 def _unquote(field: Column) -> Column:
     """Strip enclosing quotes and undouble inner ones; an empty field is NULL."""
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return (F.when(field == "", F.lit(None).cast("string"))
+    return (F.when(field.isin("", '""'), F.lit(None).cast("string"))
             .when(field.startswith('"'), inner).otherwise(field))
 
 
@@ -77,10 +70,8 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``reason`` and the ``line`` text.
     """
     text = lines.select("file_name", "line_no",
-                        F.regexp_replace("line", "\r$", "").alias("line"))
-    headers = (text.groupBy("file_name")
-               .agg(F.min_by("line", "line_no").alias("_header"))
-               .withColumn("_header_ok", F.col("_header") == F.lit(EXPECTED_HEADER)))
+                        F.regexp_replace("line", r"\r\z", "").alias("line"))
+    headers = text.groupBy("file_name").agg(F.min_by("line", "line_no").alias("_header"))
 
     names = [INDEX_COLUMN] + [f.name for f in TRANSACTION_SCHEMA.fields]
     types = [T.LongType()] + [f.dataType for f in TRANSACTION_SCHEMA.fields]
@@ -112,13 +103,12 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                    .otherwise(F.nullif(F.concat_ws("; ", *problems), F.lit(""))))
     checked_lines = typed.select("file_name", "line_no", "line", line_reason.alias("_line_reason"),
                           *names)
-    # The file's header decides whether its data lines can be read at all.
-    joined = (attach_small(checked_lines, headers, on="file_name", how="inner")
-              .where(F.col("line") != F.col("_header")))
-    reason = F.when(~F.col("_header_ok"),
-                    F.lit("header does not name the declared columns")) \
-        .otherwise(F.col("_line_reason"))
-    checked = joined.withColumn("reason", reason)
+    # The reason also depends on the joined header: else the optimizer would
+    # filter before the join and repeat the parsing of all fields to do so.
+    checked = (attach_small(checked_lines, headers, on="file_name", how="inner")
+               .where(F.col("line") != F.col("_header"))
+               .withColumn("reason", F.when(F.col("_header").isNull(), F.lit("no header"))
+                           .otherwise(F.col("_line_reason"))))
     valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *names)
     rejects = checked.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "reason", "line")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -16,17 +16,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     """Read a CSV export with a header, keeping every column.
 
     A field in double quotes may hold commas, and a doubled quote inside it is
-    one quote character.  With a declared ``schema`` the header is still
-    required to be present but names come from the schema; without one,
-    types are inferred (avoid on large inputs: inference reads the data).
+    one quote character.  With a declared ``schema`` columns are found by their
+    names in the header, and a missing one is an error; without one, types are inferred (avoid on large
+    inputs: inference reads the data).
     """
     reader = (spark.read.option("header", header).option("quote", '"')
               .option("escape", '"').option("multiLine", False))
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", True)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    if not header:
+        return reader.schema(schema).csv(path)
+    names = reader.csv(path).columns  # reads one header line
+    missing = set(schema.names) - set(names)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    in_file_order = StructType([schema[n] if n in schema.names else StructField(n, StringType())
+                                for n in names])
+    return reader.schema(in_file_order).csv(path).select(*schema.names)
 
 
 def write_table(df: DataFrame, target: str, mode: str = "overwrite",

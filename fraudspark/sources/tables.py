@@ -90,12 +90,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the payment tables with its declared schema."""
-    reader = spark.read
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    """Read one of the payment tables with its declared schema.
+
+    Raises when the table lacks one of the declared columns, which would
+    otherwise read as NULL.
+    """
+    path, schema = table_path(data_dir, name), SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(path)
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def train_table(spark: SparkSession, data_dir: str) -> DataFrame:
