@@ -9,14 +9,14 @@ minimisers, so they meet in the same bucket, where windows are cut out again
 and sorted.
 
 Most minimisers occur in one document only, and then none of their windows
-repeats.  A first pass therefore counts minimisers in a bitmap, and only
-strings whose minimiser may occur in a second document travel at all.  The
-bitmap is at most ``MOST_FILTER_BITS`` long; for corpora beyond that more
-strings travel, and the result stays the same.
-
-Copies of a string within one batch of documents are settled on the spot, so
-a passage that a third of all documents share costs its bucket one string per
-batch, not one per document.
+repeats.  A first pass therefore finds the minimisers of more than one text
+and marks them in a Bloom filter, and only strings with a marked minimiser
+travel at all.  The filter has at most ``MOST_FILTER_BITS``; for corpora that
+fill it up more strings travel, and the result stays the same.
+
+Copies of a string within one portion of documents, a few megabytes, are
+settled on the spot, so a passage that a third of all documents share costs
+its bucket one string per portion, not one per document.
 """
 
 from __future__ import annotations
@@ -26,25 +26,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudspark.llm.columns import col, read, text_or_empty
 from fraudspark.llm.words import Words, in_portions, runs, sliding_minimum
-from fraudspark.session import materialize
+from fraudspark.session import fresh_path
 
 WINDOW = 13
 #: Words of a minimiser.
 SEED = 5
-#: Bits of the minimiser filter per word of the corpus, and at most (64 MB).
-BITS_PER_WORD = 2
+#: Minimisers that one task of the first pass compares, the bits in which it
+#: marks those that repeat, and the bits of the whole filter (64 MB).
+MINIMISERS_PER_PART = 100_000
+PART_BITS = 1 << 18
 MOST_FILTER_BITS = 1 << 29
-#: One part of the filter, which one task fills.
-PART_BITS = 1 << 20
+#: Places that each minimiser is marked at.
+MARKS = 4
 #: Packed strings for one task to sort.
 STRINGS_PER_BUCKET = 150_000
 
 _NO_ID = (1 << 63) - 1
+_SPREAD = [pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(MARKS)]
 
 
 def _minimisers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,101 +61,133 @@ def _text_of_words(words: Words) -> np.ndarray:
     return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
 
 
-def repeated_minimisers(docs: DataFrame, text_col: str, window: int, bits: int) -> np.ndarray:
-    """A bitmap of the minimisers that may occur in more than one text.
-
-    Each task sends, for every part of the bitmap, the places its texts hit."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class MinimiserFilter:
+    """Minimisers that may occur in more than one text, as a Bloom filter
+    with a part for each task that fills it."""
+
+    def __init__(self, parts: int):
+        self.parts = parts
+        self.part_bits = max(8, min(PART_BITS, MOST_FILTER_BITS // parts) // 8 * 8)
+        self.bits = np.zeros(parts * self.part_bits // 8, np.uint8)
+
+    def places(self, marks: np.ndarray) -> Iterator[np.ndarray]:
+        """Where in their part minimisers are marked, by their upper 32 bits."""
+        for i in range(MARKS):
+            spread = marks * np.uint64(_SPREAD[i])
+            yield ((spread >> np.uint64(24)) % np.uint64(self.part_bits)).astype(np.int64)
+
+    def filled(self, repeated: np.ndarray) -> bytes:
+        """The part in which these minimisers are marked."""
+        part = np.zeros(self.part_bits, bool)
+        for places in self.places(repeated):
+            part[places] = True
+        return np.packbits(part).tobytes()
+
+    def may_hold(self, minimisers: np.ndarray) -> np.ndarray:
+        first_bit = (minimisers % np.uint64(self.parts)).astype(np.int64) * self.part_bits
+        held = np.ones(len(minimisers), bool)
+        for places in self.places(minimisers >> np.uint64(32)):
+            at = first_bit + places
+            held &= (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
+        return held
+
+
+def _window_runs(words: Words, window: int) -> tuple[np.ndarray, ...]:
+    """Consecutive windows of a text with one minimiser: first and last start
+    (exclusive), the text and the minimiser."""
+    found, valid = _minimisers(words, window)
+    of_text = _text_of_words(words)
+    goes_on = np.zeros(len(found) + 1, bool)
+    goes_on[1:-1] = (valid[1:] & valid[:-1] & (found[1:] == found[:-1])
+                     & (of_text[1:] == of_text[:-1]))
+    starts = np.flatnonzero(valid & ~goes_on[:-1])
+    return starts, np.flatnonzero(valid & ~goes_on[1:]) + 1, of_text[starts], found[starts]
+
+
+def repeated_minimisers(docs: DataFrame, text_col: str, window: int,
+                        parts: int) -> MinimiserFilter:
+    """The filter of the minimisers that more than one text has."""
+    marked = MinimiserFilter(parts)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = []
+            hits = [np.zeros(0, np.uint64)]
             for _, texts in in_portions(batch.column(0).to_pylist()):
-                words = Words(texts)
-                found, valid = _minimisers(words, window)
-                at = found[valid] % np.uint64(bits)
-                of_text = _text_of_words(words)[valid]
-                new = np.append(True, (at[1:] != at[:-1]) | (of_text[1:] != of_text[:-1]))[:len(at)]
-                once_a_text = np.unique(of_text[new].astype(np.uint64) * np.uint64(bits) + at[new])
-                hits.append(once_a_text % np.uint64(bits))
+                _, _, of_text, found = _window_runs(Words(texts), window)
+                order = np.lexsort((of_text, found))
+                found, of_text = found[order], of_text[order]
+                new = np.ones(len(found), bool)
+                new[1:] = (found[1:] != found[:-1]) | (of_text[1:] != of_text[:-1])
+                hits.append(found[new])
             # Two hits by this batch say as much as any number of them.
-            at, counts = np.unique(np.concatenate(hits or [np.zeros(0, np.uint64)]),
-                                   return_counts=True)
-            at = np.sort(np.concatenate([at, at[counts > 1]]))
-            parts, first = np.unique(at // np.uint64(PART_BITS), return_index=True)
-            within = np.split((at % np.uint64(PART_BITS)).astype("<u4"), first[1:])
-            yield pa.record_batch([pa.array(parts.astype(np.int32)),
-                                   pa.array([w.tobytes() for w in within[:len(parts)]],
-                                            pa.binary())], names=["part", "places"])
-
-    def count(part: tuple, hits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(PART_BITS, np.uint8)
-        for batch in hits:
-            for places_hit in batch.column("places").to_pylist():
-                at, counts = np.unique(np.frombuffer(places_hit, "<u4"), return_counts=True)
-                seen[at] = np.minimum(seen[at] + counts, 2)
-        yield pa.record_batch([pa.array([part[0].as_py()], pa.int32()),
-                               pa.array([np.packbits(seen > 1).tobytes()])],
-                              names=["part", "bits"])
-
-    hit = docs.select(text_or_empty(text_col).cast("binary").alias("text")) \
-        .mapInArrow(places, "part int, places binary")
-    filled = np.zeros(bits // 8, np.uint8)
-    for row in hit.groupBy("part").applyInArrow(count, "part int, bits binary").collect():
-        start = row["part"] * (PART_BITS // 8)
-        filled[start:start + PART_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-    return filled
-
-
-def _packed_strings(docs: DataFrame, id_col: str, text_col: str, window: int, filled: np.ndarray,
-                    buckets: int, with_text: bool) -> DataFrame:
+            found, counts = np.unique(np.concatenate(hits), return_counts=True)
+            found = np.concatenate([found, found[counts > 1]])
+            of_part = (found % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(of_part, kind="stable")
+            part, first = np.unique(of_part[order], return_index=True)
+            marks = np.split((found[order] >> np.uint64(32)).astype("<u4"), first[1:])
+            yield pa.record_batch(
+                [pa.array(part), pa.array([m.tobytes() for m in marks[:len(part)]], pa.binary())],
+                names=["part", "marks"])
+
+    def compare(part: tuple, hits: pa.Table) -> pa.Table:
+        marks, counts = np.unique(np.frombuffer(b"".join(hits["marks"].to_pylist()), "<u4"),
+                                  return_counts=True)
+        repeated = marks[counts > 1].astype(np.uint64)
+        return pa.table({"part": pa.array([part[0].as_py()], pa.int32()),
+                         "bits": [marked.filled(repeated)]})
+
+    sent = docs.select(text_or_empty(text_col).cast("binary").alias("text")) \
+        .mapInArrow(send, "part int, marks binary")
+    size = marked.part_bits // 8
+    for row in sent.groupBy("part").applyInArrow(compare, "part int, bits binary").collect():
+        marked.bits[row["part"] * size:(row["part"] + 1) * size] = \
+            np.frombuffer(row["bits"], np.uint8)
+    return marked
+
+
+def _packed_strings(docs: DataFrame, id_col: str, text_col: str, window: int,
+                    marked: MinimiserFilter, buckets: int, with_text: bool) -> DataFrame:
     """Every document with its digest and the strings that may repeat.
 
-    ``settled`` are runs of windows that a document of the same batch with a
-    smaller id also has; ``strings`` are left to compare with other batches.
-    ``text`` is kept only where words may go, or for all ``with_text``.
+    ``settled`` are runs of windows that a document of the same portion with a
+    smaller id also has; ``strings`` are left to compare with other portions.
+    ``text`` is kept, compressed, only where words may go, or for all ``with_text``.
     """
-    bits = len(filled) * 8
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).fill_null(_NO_ID).to_pylist()
-            digests, n_words, kept_texts = [], [], []
-            found_runs: list[tuple[int, dict]] = []
-            least_id: dict[bytes, int] = {}
             for before, texts in in_portions(batch.column(1).to_pylist()):
-                words = Words(texts)
-                found, valid = _minimisers(words, window)
-                at = (found % np.uint64(bits)).astype(np.int64)
-                maybe = valid & ((filled[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0)
-                of_text = _text_of_words(words)
-                goes_on = np.zeros(len(at) + 1, bool)
-                goes_on[1:-1] = (maybe[1:] & maybe[:-1] & (found[1:] == found[:-1])
-                                 & (of_text[1:] == of_text[:-1]))
-                starts = np.flatnonzero(maybe & ~goes_on[:-1])
-                ends = np.flatnonzero(maybe & ~goes_on[1:]) + 1
-                for start, end, text, bucket in zip(
-                        starts.tolist(), ends.tolist(), of_text[starts].tolist(),
-                        (found[starts] % np.uint64(buckets)).tolist()):
-                    doc, string = before + text, words.text(start, end + window - 1)
-                    least_id[string] = min(ids[doc], least_id.get(string, _NO_ID))
-                    found_runs.append((doc, {"start": start - int(words.first[text]),
-                                             "windows": end - start, "bucket": bucket,
-                                             "string": string}))
-                for t in range(len(texts)):
-                    whole = words.text(int(words.first[t]), int(words.first[t + 1]))
-                    n_words.append(int(words.first[t + 1] - words.first[t]))
-                    digests.append(hashlib.sha256(whole).hexdigest())
-                    kept_texts.append(whole)
-            strings: list[list[dict]] = [[] for _ in ids]
-            settled: list[list[dict]] = [[] for _ in ids]
-            for doc, run in found_runs:
-                (settled if ids[doc] > least_id[run["string"]] else strings)[doc].append(run)
-            touched = [bool(a or b) for a, b in zip(strings, settled)]
-            yield pa.record_batch(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(digests, pa.string()),
-                 pa.array([t if with_text or m else None for t, m in zip(kept_texts, touched)],
-                          pa.binary()),
-                 pa.array(strings, _RUNS), pa.array(settled, _SETTLED)],
-                names=["id", "n_words", "sha256", "text", "strings", "settled"])
+                yield pack_texts(batch.column(0).slice(before, len(texts)), texts)
+
+    def pack_texts(id_column: pa.Array, texts: list[bytes]) -> pa.RecordBatch:
+        words, ids = Words(texts), id_column.fill_null(_NO_ID).to_pylist()
+        starts, ends, of_text, found = _window_runs(words, window)
+        maybe = marked.may_hold(found)
+        starts, ends, of_text, found = starts[maybe], ends[maybe], of_text[maybe], found[maybe]
+        packed = [words.text(start, end + window - 1)
+                  for start, end in zip(starts.tolist(), ends.tolist())]
+        owners = of_text.tolist()
+        least_id: dict[bytes, int] = {}
+        for string, text in zip(packed, owners):
+            least_id[string] = min(ids[text], least_id.get(string, _NO_ID))
+        strings: list[list[dict]] = [[] for _ in ids]
+        settled: list[list[dict]] = [[] for _ in ids]
+        for string, text, start, length, bucket in zip(
+                packed, owners, (starts - words.first[of_text]).tolist(),
+                (ends - starts).tolist(), (found % np.uint64(buckets)).tolist()):
+            if ids[text] > least_id[string]:
+                settled[text].append({"start": start, "windows": length})
+            else:
+                strings[text].append({"start": start, "windows": length, "bucket": bucket,
+                                      "string": string})
+        whole = [words.text(a, b) for a, b in zip(words.first.tolist(), words.first[1:].tolist())]
+        return pa.record_batch(
+            [id_column, pa.array(np.diff(words.first)),
+             pa.array([hashlib.sha256(text).hexdigest() for text in whole], pa.string()),
+             pa.array([zstandard.compress(text) if with_text or runs_of or gone else None
+                       for text, runs_of, gone in zip(whole, strings, settled)], pa.binary()),
+             pa.array(strings, _RUNS), pa.array(settled, _SETTLED)],
+            names=["id", "n_words", "sha256", "text", "strings", "settled"])
 
     return docs.select(col(id_col).cast("long").alias("id"),
                        text_or_empty(text_col).cast("binary").alias("text")).mapInArrow(
@@ -180,9 +216,13 @@ def _repeats_in_bucket(window: int):
         owner = np.empty(len(at), np.int64)
         owner[order] = np.repeat(least, np.diff(np.append(groups, len(at))))
         gone = owner < ids[of_string]
-        place = starts[of_string] + at - words.first[of_string]
-        return pa.table({"row": rows[of_string[gone]], "start": place[gone].astype(np.int32),
-                         "windows": np.ones(int(gone.sum()), np.int32)})
+        of_string, at = of_string[gone], at[gone]
+        first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(of_string) != 0))) \
+            if len(at) else at
+        of_first = of_string[first]
+        place = starts[of_first] + at[first] - words.first[of_first]
+        return pa.table({"row": rows[of_first], "start": place.astype(np.int32),
+                         "windows": np.diff(np.append(first, len(at))).astype(np.int32)})
 
     return repeats
 
@@ -199,12 +239,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     size = docs.agg(F.sum(F.octet_length(text_or_empty(text_col)))).first()[0] or 0
     words = size // 6
-    parts = min(MOST_FILTER_BITS, words * BITS_PER_WORD) // PART_BITS + 1
-    filled = repeated_minimisers(docs, text_col, window, parts * PART_BITS)
+    marked = repeated_minimisers(docs, text_col, window, words // (5 * MINIMISERS_PER_PART) + 1)
     buckets = words // (5 * STRINGS_PER_BUCKET) + 1
-    packed = materialize(
-        _packed_strings(docs, id_col, text_col, window, filled, buckets, with_text)
-        .withColumn("row", F.monotonically_increasing_id()), "packed_strings")
+    path = fresh_path(docs.sparkSession, "packed_strings")
+    _packed_strings(docs, id_col, text_col, window, marked, buckets, with_text) \
+        .withColumn("row", F.monotonically_increasing_id()) \
+        .write.option("compression", "zstd").parquet(path)
+    packed = docs.sparkSession.read.parquet(path)
     strings = packed.select("row", F.coalesce("id", F.lit(_NO_ID)).alias("id"),
                             F.inline("strings"))
     repeats = strings.groupBy("bucket").applyInArrow(
@@ -213,9 +254,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     gone = repeats.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("gone"))
 
     def cut(text: bytes, runs_gone: np.ndarray) -> tuple[int, bytes]:
-        parts_of_text = text.split(b" ")
+        parts_of_text = zstandard.decompress(text).split(b" ") if text else []
         kept = np.ones(len(parts_of_text), bool)
-        for run in runs_gone:
+        for run in runs_gone or ():
             kept[run["start"]:run["start"] + run["windows"] + window - 1] = False
         return int((~kept).sum()), b" ".join([parts_of_text[i] for i in np.flatnonzero(kept)])
 
@@ -230,18 +271,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                  pa.array([t if with_text else None for _, t in results], pa.binary())],
                 names=["id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    touched = (F.size("strings") > 0) | (F.size("settled") > 0)
-    whole = ["id", "n_words", F.lit(0).cast("long").alias("n_removed"),
-             F.col("sha256").alias("kept_sha256"), F.col("text").alias("kept_text")]
-    maybe_cut = packed.where(touched).select("row", "id", "n_words", "sha256", "text") \
-        .join(gone, "row", "left")
-    cut_docs = maybe_cut.where("gone IS NOT NULL").select("id", "n_words", "text", "gone") \
-        .mapInArrow(remove, "id long, n_words long, n_removed long, kept_sha256 string, "
-                            "kept_text binary")
-    result = packed.where(~touched).select(*whole) \
-        .unionByName(maybe_cut.where("gone IS NULL").select(*whole)).unionByName(cut_docs)
-    return result.withColumn("kept_text", F.col("kept_text").cast("string")) if with_text \
-        else result.drop("kept_text")
+    touched = F.lit(with_text) | (F.size("strings") > 0) | (F.size("settled") > 0)
+    maybe_cut = packed.where(touched).select("row", "id", "n_words", "text").join(gone, "row", "left")
+    cut_docs = maybe_cut.select("id", "n_words", "text", "gone").mapInArrow(
+        remove, "id long, n_words long, n_removed long, kept_sha256 string, kept_text binary")
+    if with_text:
+        return cut_docs.withColumn("kept_text", F.col("kept_text").cast("string"))
+    whole = packed.where(~touched).select("id", "n_words", F.lit(0).cast("long").alias("n_removed"),
+                                          F.col("sha256").alias("kept_sha256"))
+    return whole.unionByName(cut_docs.drop("kept_text"))
 
 
 def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def in_portions(texts: Iterable[bytes], most_bytes: int = 4 << 20) -> Iterator[tuple[int, list]]:
+def in_portions(texts: Iterable[bytes], most_bytes: int = 1 << 20) -> Iterator[tuple[int, list]]:
     """Consecutive texts of about ``most_bytes`` together, with the place of the first."""
     portion: list[bytes] = []
     first = held = 0
