@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudspark.functions.calendar import with_calendar_features
-from fraudspark.operators import encoding, ordering, sampling, spend
-from fraudspark.operators.featurizer import PaymentFeaturesModel, fit_features
+from fraudspark.operators import drift, encoding, ordering, sampling, spend
+from fraudspark.operators.card_history import card_history
+from fraudspark.operators.featurizer import FEATURE_COLUMNS, PaymentFeaturesModel, fit_features
 from fraudspark.session import job_path
 from fraudspark.sources.files import write_table
-from fraudspark.sources.tables import holdout_table, train_table
+from fraudspark.sources.tables import feed_table, holdout_table, train_table
 
 FEATURE_OUTPUT = ["txn_id", "amt", "is_fraud", "age", "is_night", "is_weekend",
                   "atm_to_cat_avg_ratio", "category_flags"]
@@ -147,3 +148,47 @@ def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout payment featurized with the training state."""
     model = fit_features(train_table(spark, data_dir))
     return featurize(model, holdout_table(spark, data_dir))
+
+
+def card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holdout payment compared with the same card's earlier payments."""
+    return card_history(holdout_table(spark, data_dir), train_table(spark, data_dir))
+
+
+def feature_drift_in_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each model feature in the live feed from its training values.
+
+    Each payment of the feed counts once, by its first delivery."""
+    train, feed = train_table(spark, data_dir), feed_table(spark, data_dir)
+    model = fit_features(train)
+    first = feed.groupBy("txn_id").agg(F.min(F.struct(
+        "arrival_ts", "seq_no", "trans_date_trans_time", "dob", "amt", "category")).alias("first"))
+    base, current = model.transform(train), model.transform(first.select("first.*"))
+    names = spark.createDataFrame([(c,) for c in FEATURE_COLUMNS], "Feature string")
+    values = names.join(drift.value_drift(base, current, FEATURE_COLUMNS), "Feature", "left")
+    flags = drift.category_drift(base, current, model.getVocabulary()[1:])
+    return values.unionByName(flags).select(
+        "Feature", F.coalesce("base", F.lit(0)).alias("training_values"),
+        F.coalesce("current", F.lit(0)).alias("feed_values"), "drift")
+
+
+def profile_feature_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Filled values and mean of every column of a numeric CSV table.
+
+    Columns are read by place, as their names may differ only in case."""
+    schema = ", ".join(f"c{i} double" for i in range(len(names)))
+    table = spark.read.schema(schema).option("header", True).csv(path)
+    totals = table.agg(*[F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"),
+                                  F.count(f"c{i}").alias("filled"), F.avg(f"c{i}").alias("mean"))
+                         .alias(f"c{i}") for i, name in enumerate(names)])
+    return totals.select(F.inline(F.array(*totals.columns)))
+
+
+def export_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the training features as flat CSV and profile what was written."""
+    target = job_path(spark, "feature_csv", data_dir)
+    train = train_table(spark, data_dir)
+    model = fit_features(train)
+    columns = ["amt", "is_fraud", *FEATURE_COLUMNS[1:], "category_flags"]
+    write_features(model.transform(train).select(*columns), target, model, fmt="csv")
+    return profile_feature_csv(spark, target, columns[:-1] + model.flagNames())

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fraudspark.operators.merging import MERGED_COLUMNS, as_training, merge_confirmed
 from fraudspark.operators.validation import bad_date_texts
 from fraudspark.session import job_path
 from fraudspark.sources.csv_lines import parse_export_lines
-from fraudspark.sources.files import read_written, row_counts, write_table
-from fraudspark.sources.tables import csv_lines_table, holdout_table, train_table
+from fraudspark.sources.files import read_csv_exports, read_written, row_counts, write_table
+from fraudspark.sources.tables import (TRANSACTION_SCHEMA, csv_lines_table, feed_table,
+                                       holdout_table, train_table)
 
 TRAIN_TARGET = "fraud_train"
 TEST_TARGET = "fraud_test"
@@ -35,6 +38,27 @@ def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_exports(spark, train_table(spark, data_dir), holdout_table(spark, data_dir), target)
 
 
+def load_csv_exports(spark: SparkSession, train_folder: str, test_folder: str,
+                     target_dir: str) -> DataFrame:
+    """Load folders of CSV exports into two tables, and return the rows of both.
+
+    ``table`` names the table of each row.  A rerun replaces both tables."""
+    load_exports(spark, read_csv_exports(spark, train_folder, TRANSACTION_SCHEMA),
+                 read_csv_exports(spark, test_folder, TRANSACTION_SCHEMA), target_dir)
+    train, test = (read_written(spark, f"{target_dir}/{name}")
+                   .select(F.lit(name).alias("table"), *TRANSACTION_SCHEMA.names)
+                   for name in (TRAIN_TARGET, TEST_TARGET))
+    return train.unionByName(test)
+
+
+def merge_feed_into_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training payments with those that the live feed has confirmed since."""
+    target = job_path(spark, "merged_training", data_dir)
+    write_table(merge_confirmed(as_training(train_table(spark, data_dir)),
+                                feed_table(spark, data_dir)), target)
+    return read_written(spark, target).select(*MERGED_COLUMNS)
+
+
 def quarantine_bad_dates(spark: SparkSession, train: DataFrame, test: DataFrame,
                          quarantine: str) -> DataFrame:
     """Write every bad time or birth-date text to a quarantine table."""

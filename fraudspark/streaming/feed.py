@@ -127,17 +127,15 @@ def category_counts(stream: DataFrame, target: str, checkpoint: str,
                     every: str | None = None):
     """Running distinct payments and confirmed fraud per category.
 
-    Each branch drops repeated (category, payment) pairs with keyed state, so
-    a redelivered payment counts once; the two branches are then summed per
-    category.
+    A delivery stands for its payment and, once confirmed, for a fraud; each of
+    the two counts once per category and payment, however often it is delivered.
     """
-    payments = (stream.dropDuplicates(["category", "txn_id"])
-                .select("category", F.lit(1).alias("_p"), F.lit(0).alias("_f")))
-    frauds = (stream.where(F.col("is_fraud") == 1).dropDuplicates(["category", "txn_id"])
-              .select("category", F.lit(0).alias("_p"), F.lit(1).alias("_f")))
-    counts = (payments.unionByName(frauds).groupBy("category")
-              .agg(F.sum("_p").cast("long").alias("payments"),
-                   F.sum("_f").cast("long").alias("fraud_cases")))
+    confirmed = F.coalesce(F.col("is_fraud") == 1, F.lit(False))
+    entries = stream.select("category", "txn_id", F.explode(
+        F.when(confirmed, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
+        .alias("fraud")).dropDuplicates(["category", "txn_id", "fraud"])
+    counts = entries.groupBy("category").agg(F.count_if(~F.col("fraud")).alias("payments"),
+                                             F.count_if("fraud").alias("fraud_cases"))
     sink = UpsertLog(target, CATEGORY_COUNTS_SCHEMA, ["category"])
     return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)
 
