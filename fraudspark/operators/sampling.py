@@ -5,8 +5,8 @@ only match in expectation.  Here each labelled row gets a seeded hash of its
 key; within each class rows are ordered by (hash, key) and the first
 ``floor(n x fraction + 0.5)`` rows are the validation part.  The hash depends
 only on the seed and the key, so the assignment is the same for any
-partitioning and row order.  Positions come from the bucketed ranking in
-``ordering``; no class is ever gathered into one task.
+partitioning and row order.  Counts per hash prefix tell where each class is
+cut; only the few rows at the cut are ranked, the others just compared.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import ROUND_FLOOR, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fraudspark.operators.ordering import collapse_copies, expand_copies, running_before
 from fraudspark.session import materialize
 
+#: Classes are first cut at a prefix of the hash; only keys that share it are ranked.
+PREFIX_BITS = 16
 VALIDATION = "validation"
 FIT = "fit"
 
@@ -30,6 +33,23 @@ def class_quota(rows: int, fraction: float) -> int:
     return int(exact.to_integral_value(rounding=ROUND_FLOOR))
 
 
+def _cuts(keys: DataFrame, label: str, fraction: float) -> DataFrame:
+    """Per class, the hash prefix that its quota ends in and the rows left for it there."""
+    by_prefix = keys.groupBy(label, "_prefix").agg(F.sum("copies").alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy(label).orderBy("_prefix"))
+    starts = materialize(by_prefix.select(label, "_prefix", "n", (up_to - F.col("n")).alias("start")),
+                         "split_prefixes")
+    quotas = [(r[label], class_quota(r["n"], fraction))
+              for r in starts.groupBy(label).agg(F.sum("n").alias("n")).collect()]
+    quota = keys.sparkSession.createDataFrame(
+        quotas, StructType([keys.schema[label], StructField("quota", LongType())]))
+    return starts.join(F.broadcast(quota), label).groupBy(label).agg(
+        F.coalesce(F.max(F.when(F.col("start") < F.col("quota"), F.col("_prefix"))),
+                   F.min("_prefix")).alias("_cut"),
+        (F.max("quota") - F.coalesce(F.max(F.when(F.col("start") < F.col("quota"),
+                                                  F.col("start"))), F.lit(0))).alias("_room"))
+
+
 def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "txn_id",
                      fraction: float = 0.2, seed: int = 42,
                      carry: Sequence[str] = ()) -> DataFrame:
@@ -42,20 +62,15 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", key: str = "txn_id"
     labelled = df.where(F.col(label).isNotNull())
     distinct = materialize(
         collapse_copies(labelled, [label, key], carry)
-        .withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))), "split_keys")
-    sizes = distinct.groupBy(label).agg(F.sum("copies").alias("n")).collect()
-    placed = running_before(distinct, ["_h", key], "copies", partition=[label],
-                            materialized=True)
-    quotas = {r[label]: class_quota(r["n"], fraction) for r in sizes}
-    if quotas:
-        quota = F.try_element_at(
-            F.map_from_arrays(F.lit(list(quotas)),
-                              F.lit(list(quotas.values())).cast("array<long>")),
-            F.col(label))
-    else:
-        quota = F.lit(0).cast("long")
-    split = placed.withColumn(
-        "_valid", F.least(F.greatest(quota - F.col("before"), F.lit(0)), F.col("copies")))
+        .withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
+        .withColumn("_prefix", F.shiftright("_h", 64 - PREFIX_BITS)), "split_keys")
+    placed = distinct.join(F.broadcast(_cuts(distinct, label, fraction)), label)
+    at_cut = F.col("_prefix") == F.col("_cut")
+    ranked = running_before(placed.where(at_cut), ["_h", key], "copies", partition=[label])
+    room = F.greatest(F.col("_room") - F.col("before"), F.lit(0))
+    split = ranked.withColumn("_valid", F.least(room, F.col("copies"))).drop("before").unionByName(
+        placed.where(~at_cut).withColumn(
+            "_valid", F.when(F.col("_prefix") < F.col("_cut"), F.col("copies")).otherwise(0)))
     columns = [key, label, *carry]
     parts = F.array(
         F.struct(F.lit(VALIDATION).alias("subset"), F.col("_valid").alias("_n")),
