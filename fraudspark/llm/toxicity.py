@@ -1,6 +1,6 @@
 """Score texts for toxicity by compression distance.
 
-Two Zstandard dictionaries are trained, one on ordinary and one on toxic text.
+Two Zstandard dictionaries are made, one of ordinary and one of toxic text.
 Each text is cut into short overlapping windows, and every window is compressed
 with both.  A window that gets shorter with the toxic dictionary holds
 something that toxic texts have in common, whatever the language.
@@ -13,8 +13,10 @@ labelled texts, summed over the windows and calibrated to a probability.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import zstandard
@@ -30,11 +32,15 @@ LONGEST_TRAINING_TEXT = 20_000
 #: Bytes of a window, and from the start of one to the next.
 WINDOW, STEP = 48, 36
 ORDINARY_BYTES = 40_000
-#: Bytes of the shortest passage.
-GRAM = 5
-#: A passage occurs in at least this share of toxic texts, and in so many
-#: times the share of ordinary ones.
-LEAST_SHARE, LEAST_RATIO = 0.03, 10
+#: Bytes of the runs that passages are made of.  Long ones tell word stems
+#: apart, short ones also find short words.
+GRAMS = (7, 5)
+#: How much more often a passage occurs in toxic texts than in ordinary ones.
+LEAST_RATIO = 4
+#: Parts of the sample; passages are judged on texts of parts they do not come from.
+FOLDS = 4
+#: Signs that end a word.
+BREAKS = bytes.maketrans(b"\t\n\v\f\r.,;:!?\"'()[]{}<>|/", b" " * 23)
 #: Gains are told apart between these bounds.
 LOWEST_GAIN, HIGHEST_GAIN = -2, 10
 #: Probability from which a text counts as toxic.
@@ -52,10 +58,14 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[bytes], float]:
         gains = gain_counter(self.ordinary, self.toxic)
-        return lambda text: float(self.probability(gains(text) @ self.evidence))
+        return lambda text: float(self.probability(self.strength(gains(text))))
 
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -30, 30)))
+    def strength(self, gains: np.ndarray) -> np.ndarray:
+        """The summed evidence of texts, over what chance adds up to in as many windows."""
+        return gains @ self.evidence / np.sqrt(np.maximum(gains.sum(-1), 1))
+
+    def probability(self, strength: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * strength + self.intercept, -30, 30)))
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -70,7 +80,7 @@ def gain_counter(ordinary: bytes, toxic: bytes) -> Callable[[bytes], np.ndarray]
     plain, harsh = _compressor(ordinary).compress, _compressor(toxic).compress
 
     def count(text: bytes) -> np.ndarray:
-        text = text.lower()
+        text = spaced_words(text)
         windows = [text[i:i + WINDOW] for i in range(0, max(1, len(text) - WINDOW + STEP), STEP)]
         gains = [len(plain(w)) - len(harsh(w)) for w in windows if w]
         return np.bincount(np.clip(np.array(gains, int), LOWEST_GAIN, HIGHEST_GAIN) - LOWEST_GAIN,
@@ -79,33 +89,107 @@ def gain_counter(ordinary: bytes, toxic: bytes) -> Callable[[bytes], np.ndarray]
     return count
 
 
-def _gram_counts(texts: list[bytes]) -> dict[bytes, int]:
-    """In how many texts each run of GRAM bytes occurs."""
-    found = []
+def spaced_words(text: bytes) -> bytes:
+    """The text in lower case, with one space before and after each word."""
+    words = text.decode(errors="replace").lower().encode().translate(BREAKS).split()
+    return b" %b " % b" ".join(words)
+
+
+def without_near_copies(texts: list[bytes], hashes: int = 16) -> list[bytes]:
+    """The texts that do not share half of their word pairs with an earlier one,
+    estimated from the pairs with the smallest hashes.
+
+    Copies would make any word of theirs look characteristic."""
+    kept, holders = [], {}
+    for text in texts:
+        words = text.split()
+        pairs = sorted({crc32(b" ".join(p)) for p in zip(words, words[1:] or [b""])})[:hashes]
+        shared = Counter(i for pair in pairs for i in holders.get(pair, ()))
+        if not shared or 2 * max(shared.values()) < len(pairs):
+            for pair in pairs:
+                holders.setdefault(pair, []).append(len(kept))
+            kept.append(text)
+    return kept
+
+
+def _gram_counts(texts: list[bytes], size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The runs of ``size`` bytes, as numbers, and how many texts hold them:
+    first at least once, then at least twice."""
+    found: tuple[list, list] = ([np.zeros(0, "<u8")], [np.zeros(0, "<u8")])
     for text in texts:
-        if len(text) >= GRAM:
-            padded = np.zeros((len(text) - GRAM + 1, 8), np.uint8)
-            padded[:, :GRAM] = np.lib.stride_tricks.sliding_window_view(
-                np.frombuffer(text, np.uint8), GRAM)
-            found.append(np.unique(padded.view("<u8")))
-    if not found:
-        return {}
-    grams, counts = np.unique(np.concatenate(found), return_counts=True)
-    often = counts >= 2
-    return {int(g).to_bytes(8, "little")[:GRAM]: int(n)
-            for g, n in zip(grams[often], counts[often])}
+        if len(text) >= size:
+            padded = np.zeros((len(text) - size + 1, 8), np.uint8)
+            padded[:, :size] = np.lib.stride_tricks.sliding_window_view(
+                np.frombuffer(text, np.uint8), size)
+            grams, times = np.unique(padded.view("<u8"), return_counts=True)
+            found[0].append(grams)
+            found[1].append(grams[times > 1])
+    return [np.unique(np.concatenate(f), return_counts=True) for f in found]
+
+
+def _log_likelihood_ratio(n: np.ndarray, of_n: int, k: np.ndarray, of_k: int) -> np.ndarray:
+    """How strongly n of ``of_n`` and k of ``of_k`` speak for different shares."""
+    def fit(hits, of, share):
+        return hits * np.log(np.maximum(share, 1e-12)) \
+            + (of - hits) * np.log(np.maximum(1 - share, 1e-12))
+
+    both = (n + k) / (of_n + of_k)
+    return 2 * (fit(n, of_n, n / of_n) + fit(k, of_k, k / of_k) - fit(n, of_n, both)
+                - fit(k, of_k, both))
+
+
+def telling_grams(toxic: list[bytes], ordinary: list[bytes], size: int) -> dict[bytes, int]:
+    """Runs that toxic texts hold, or repeat, more often than chance explains,
+    and in how many of them.
+
+    The evidence needed grows with the number of runs compared, not with the
+    number of texts, so words of a rare language count as soon as they are sure."""
+    telling: dict[bytes, int] = {}
+    of_toxic, of_ordinary = _gram_counts(toxic, size), _gram_counts(ordinary, size)
+    needed = 2 * np.log(max(2, len(of_toxic[0][0])))
+    for (grams, n), (usual, times) in zip(of_toxic, of_ordinary):
+        usual, times = np.append(usual, np.uint64(2 ** 64 - 1)), np.append(times, 0)
+        at = np.searchsorted(usual, grams)
+        k = np.where(usual[at] == grams, times[at], 0)
+        sure = (_log_likelihood_ratio(n, len(toxic), k, len(ordinary)) >= needed) \
+            & (n / len(toxic) >= LEAST_RATIO * (k + 0.5) / len(ordinary))
+        for gram, count in zip(grams[sure], n[sure]):
+            gram = int(gram).to_bytes(8, "little")[:size]
+            telling[gram] = max(telling.get(gram, 0), int(count))
+    return telling
 
 
 def characteristic_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Passages that many toxic and few ordinary texts hold, rarest first.
-
-    Starts from the commonest such run of bytes and extends it while at least
-    half of its texts go on in the same way."""
-    counts, usual = _gram_counts(toxic), _gram_counts(ordinary)
-    telling = {
-        gram: n for gram, n in counts.items()
-        if n >= max(2, LEAST_SHARE * len(toxic)) and
-        n / len(toxic) >= LEAST_RATIO * (usual.get(gram, 0) + 0.5) / max(1, len(ordinary))}
+    """Passages that set toxic texts apart from ordinary ones.
+
+    Runs across words count only where no telling word explains them: they find
+    phrases of harmless words, but not the neighbours of an insult."""
+    passages: list[bytes] = []
+    phrases: dict[bytes, int] = {}
+    for size in GRAMS:
+        telling = telling_grams(toxic, ordinary, size)
+        within = {gram: n for gram, n in telling.items() if b" " not in gram[1:-1]}
+        more = _join_grams(within, size)
+        passages = [p for p in more if not any(p in known for known in passages)] + passages
+        if size == max(GRAMS):
+            phrases = {gram: n for gram, n in telling.items() if gram not in within}
+    words = b"\n".join(passages)
+    phrases = {gram: n for gram, n in phrases.items()
+               if not any(part.strip() and part in words for part in _word_parts(gram))}
+    return _join_grams(phrases, max(GRAMS)) + passages
+
+
+def _word_parts(gram: bytes) -> list[bytes]:
+    """The words of a run, each with the spaces around it."""
+    cuts = [-1, *[i for i, sign in enumerate(gram) if sign == 32], len(gram)]
+    return [gram[max(0, start):end + 1] for start, end in zip(cuts, cuts[1:])]
+
+
+def _join_grams(telling: dict[bytes, int], size: int) -> list[bytes]:
+    """Passages of overlapping runs, rarest first.
+
+    Starts from the commonest run and extends it while at least half of its
+    texts go on in the same way."""
     after: dict[bytes, list[bytes]] = {}
     before: dict[bytes, list[bytes]] = {}
     for gram in telling:
@@ -118,8 +202,8 @@ def characteristic_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[b
             continue
         used.add(seed)
         passage = seed
-        for follow, add in ((lambda p: after.get(p[1 - GRAM:], ()), lambda p, g: p + g[-1:]),
-                            (lambda p: before.get(p[:GRAM - 1], ()), lambda p, g: g[:1] + p)):
+        for follow, add in ((lambda p: after.get(p[1 - size:], ()), lambda p, g: p + g[-1:]),
+                            (lambda p: before.get(p[:size - 1], ()), lambda p, g: g[:1] + p)):
             while more := [g for g in follow(passage)
                            if g not in used and 2 * telling[g] >= telling[seed]]:
                 best = max(more, key=lambda g: (telling[g], g))
@@ -133,31 +217,42 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                  id_col: str = "doc_id") -> ToxicityModel:
     """Fit on a bounded sample of labelled texts, repeated texts counted once.
 
-    One half of the sample trains the dictionaries, the other calibrates them.
     Without texts of both classes the model scores everything 0.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"),
         F.xxhash64(id_col).alias("place"))
     shares = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    texts = {label: [r["text"].encode().lower() for r in
+    texts = {label: [spaced_words(r["text"].encode()) for r in
                      rows.where((F.col("label") == label)
                                 & (F.length("text") <= LONGEST_TRAINING_TEXT))
                      .orderBy("place").limit(TEXTS_PER_CLASS).collect()] for label in (0, 1)}
-    ordinary, toxic = (sorted(set(texts[label])) for label in (0, 1))
+    return fit_on_texts(texts[0], texts[1], shares)
+
+
+def fit_on_texts(ordinary: list[bytes], toxic: list[bytes],
+                 shares: dict[int, int]) -> ToxicityModel:
+    """Fit on texts as ``spaced_words`` gives them; ``shares`` are the numbers of
+    ordinary (0) and toxic (1) texts that the sample stands for.
+
+    The dictionaries come from all texts.  What a gain says is measured on each
+    part of the sample with dictionaries of the other parts."""
+    ordinary, toxic = (without_near_copies(sorted(set(of))) for of in (ordinary, toxic))
     if len(ordinary) < 2 or len(toxic) < 2:
         return ToxicityModel(b"-" * 8, b"-" * 8, np.zeros(HIGHEST_GAIN - LOWEST_GAIN + 1), 0, -30)
     rng = np.random.default_rng(7)
     ordinary, toxic = ([of[i] for i in rng.permutation(len(of))] for of in (ordinary, toxic))
-    passages = characteristic_passages(toxic[::2], ordinary[::2])
-    sample = b" ".join(text[:300] for text in ordinary[::2])[:ORDINARY_BYTES].ljust(8)
-    model = ToxicityModel(sample, sample + b"".join(passages), np.zeros(0))
-    gains = gain_counter(model.ordinary, model.toxic)
-    of_ordinary, of_toxic = (np.array([gains(text) for text in of[1::2]])
-                             for of in (ordinary, toxic))
+    folds = min(FOLDS, len(ordinary), len(toxic))
+    of_ordinary, of_toxic = [], []
+    for fold in range(folds):
+        rest = [[t for i, t in enumerate(of) if i % folds != fold] for of in (ordinary, toxic)]
+        gains = gain_counter(*_dictionaries(*rest))
+        of_ordinary += [gains(text) for text in ordinary[fold::folds]]
+        of_toxic += [gains(text) for text in toxic[fold::folds]]
+    of_ordinary, of_toxic = np.array(of_ordinary), np.array(of_toxic)
     rates = [(of.sum(0) + 1) / (of.sum() + 1) for of in (of_toxic, of_ordinary)]
-    model.evidence = np.log(rates[0] / rates[1])
-    x = np.concatenate([of_ordinary, of_toxic]) @ model.evidence
+    model = ToxicityModel(*_dictionaries(ordinary, toxic), np.log(rates[0] / rates[1]))
+    x = model.strength(np.concatenate([of_ordinary, of_toxic]))
     y = np.repeat([0, 1], [len(of_ordinary), len(of_toxic)])
     weights = np.repeat([shares[0] / len(of_ordinary), shares[1] / len(of_toxic)],
                         [len(of_ordinary), len(of_toxic)]) / sum(shares.values())
@@ -165,6 +260,11 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     return model
 
 
+def _dictionaries(ordinary: list[bytes], toxic: list[bytes]) -> tuple[bytes, bytes]:
+    sample = b" ".join(text[:300] for text in ordinary)[:ORDINARY_BYTES].ljust(8)
+    return sample, sample + b"".join(characteristic_passages(toxic, ordinary))
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a weighted logistic regression, by Newton steps."""
     inputs, beta = np.stack([np.clip(x, -20, 20), np.ones(len(x))], 1), np.zeros(2)
