@@ -1,10 +1,12 @@
 """Find leaked secrets, with a random forest that removes false alarms.
 
-A candidate is any long run of letters, digits and a few signs that holds a
-digit.  Most are harmless: addresses, card and phone numbers, versions.  Each
-candidate gets features of its length, its changes between letters and
-digits, the share that ordinary words cover, the path it comes from and the
-words next to it.  A forest trained on labelled findings decides.
+A candidate is every value assigned to a credential word, every password in a
+URL and every key of an issued form, whatever its length and signs, and any
+other long run of letters, digits and a few signs that holds a digit.  Most of
+those are harmless: addresses, card and phone numbers, versions.  Each
+candidate gets features of its length, its changes between letters and digits,
+the share that ordinary words cover, the path it comes from and the words next
+to it.  A forest trained on labelled findings decides.
 
 Everything runs as DataFrame expressions and MLlib; texts are read once, in
 place, and only candidates are compared or shuffled.
@@ -39,37 +41,69 @@ HARMLESS_PATHS = "test|example|sample|doc|fixture|mock"
 
 #: Forms that settle what a finding is, for labelling without a person.
 #: Issued keys, and values assigned to a credential.
-CERTAIN_SECRETS = r"^(AKIA[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{20,})$"
+ISSUED_KEY = r"AKIA[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{20,}"
+CERTAIN_SECRETS = rf"^({ISSUED_KEY})$"
 ASSIGNED_VALUE = rf"(?i)({CREDENTIAL_WORDS})\W{{0,4}}$"
+URL_PASSWORD = r"//[^\s:/@]*:$"
 #: Mail and network addresses, numbers and dates.
 CERTAINLY_HARMLESS = r"@|^[0-9.+/\-]+$"
+#: What stands in place of a secret: nothing, masks, variables and calls.
+PLACEHOLDER = (r"(?i)^(none|null|nil|true|false|undefined|\*+|x+|\$\{.*\}?|\$[A-Z_]+|<.*>?|\{\{.*"
+               r"|[a-z_][\w.]*[(\[].*)$")
+
+#: Secrets told by their place or form: what leads to the value, and the value.
+#: A quoted value ends at its quote, another one at a space.
+_QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\n]|\\.)++(?={q})" for q in "\"'`")
+NAMED_VALUES = (
+    rf"((?i:(?!authors?\b)(?:{CREDENTIAL_WORDS}))[\w\-]{{0,20}}[\"'`\]]{{0,2}}\s{{0,4}}"
+    rf"(?:=>|:=|=|:)\s{{0,4}}(?:(?i:bearer|basic|token)\s{{1,4}})?[\"'`]?)({_QUOTED}|[^\s\"'`]++)",
+    r"((?<![\w.%+\-])(?:[A-Za-z][A-Za-z0-9+.\-]*+://)?[\w.%+\-]*+:)([^\s:/@]++)(?=@[\w\[])",
+    rf"((?<![A-Za-z0-9]))({ISSUED_KEY})(?![A-Za-z0-9])")
 
 FEATURES = ("length", "digit_share", "upper_share", "transitions", "distinct_share",
-            "ordinary_share", "harmless_path", "names_credential", "assigned", "quoted")
+            "ordinary_share", "harmless_path", "names_credential", "assigned", "quoted",
+            "in_url", "issued_form")
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     path_col: str | None = "source") -> DataFrame:
-    """One row per document and distinct candidate, at its first place.
+    """One row per document and distinct candidate, at the first place that
+    names it a secret or else at its first place.
 
     Returns ``id``, ``candidate``, ``position`` (characters before it),
     ``places`` and the features.  A NULL text has no candidates."""
     path = F.coalesce(col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
     found = docs.select(col(id_col).alias("id"), path.alias("path"),
                         text_or_empty(text_col).alias("text"))
-    every = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    long_ones = F.filter(every, lambda c: F.length(c) >= LEAST_LENGTH)
-    each = found.withColumn("all", long_ones).where(F.size("all") > 0) \
-        .withColumn("candidate", F.explode(F.array_distinct("all"))) \
-        .withColumn("position", F.expr("locate(candidate, text) - 1"))
+    named, rest = [], F.col("text")
+    for pattern in NAMED_VALUES:
+        leads, values = (F.regexp_extract_all(rest, F.lit(pattern), F.lit(i)) for i in (1, 2))
+        named.append(F.zip_with(leads, values, _finding))
+        rest = F.regexp_replace(rest, pattern, "$1 ")
+    runs = F.filter(F.regexp_extract_all(rest, F.lit(CANDIDATE), F.lit(0)),
+                    lambda c: F.length(c) >= LEAST_LENGTH)
+    every = F.concat(*named, F.transform(runs, lambda c: _finding(F.lit(""), c)))
+    each = found.withColumn("all", F.filter(every, lambda f: f["value"] != "")) \
+        .where(F.size("all") > 0) \
+        .withColumn("values", F.col("all.value")) \
+        .withColumn("candidate", F.explode(F.array_distinct("values"))) \
+        .withColumn("lead", F.expr("all[array_position(values, candidate) - 1].lead")) \
+        .withColumn("position", F.expr(
+            "greatest(locate(concat(lead, candidate), text) + length(lead), 1) - 1"))
     around = each.select(
-        "id", "path", F.regexp_replace("candidate", r"\.+$", "").alias("candidate"),
-        F.col("position").cast("long").alias("position"),
-        F.size(F.filter("all", lambda c: c == F.col("candidate"))).cast("long").alias("places"),
+        "id", "path", "candidate", F.col("position").cast("long").alias("position"),
+        F.size(F.filter("values", lambda c: c == F.col("candidate"))).cast("long").alias("places"),
         F.expr("substring(text, greatest(position - 23, 1), least(position, 24))").alias("before"))
     return around.select("id", "candidate", "position", "places", "before", *_features())
 
 
+def _finding(lead: Column, value: Column) -> Column:
+    """A value without the signs that end a sentence or statement, unless quoted."""
+    bare = F.regexp_replace(value, r"[.,;]+$", "")
+    return F.struct(lead.alias("lead"), F.when(lead.rlike("[\"'`]$"), value).otherwise(bare)
+                    .alias("value"))
+
+
 def _share(pattern: str, length: Column) -> Column:
     kept = F.length(F.regexp_replace("candidate", pattern, ""))
     return (length - kept) / F.greatest(length, F.lit(1))
@@ -90,15 +124,19 @@ def _features() -> list[Column]:
         "names_credential": F.col("before").rlike(f"(?i){CREDENTIAL_WORDS}"),
         "assigned": F.col("before").rlike(r"[=:]\W{0,2}$"),
         "quoted": F.col("before").rlike("[\"'`]$"),
+        "in_url": F.col("before").rlike(URL_PASSWORD),
+        "issued_form": F.col("candidate").rlike(CERTAIN_SECRETS),
     }
     return [values[name].cast("double").alias(name) for name in FEATURES]
 
 
 def label_by_form(candidates: DataFrame) -> DataFrame:
     """The candidates whose form settles what they are, with ``label`` 0 or 1."""
-    secret = F.col("candidate").rlike(CERTAIN_SECRETS) | F.col("before").rlike(ASSIGNED_VALUE)
+    secret = F.col("candidate").rlike(CERTAIN_SECRETS) | F.col("before").rlike(ASSIGNED_VALUE) \
+        | F.col("before").rlike(URL_PASSWORD)
     harmless = F.col("candidate").rlike(CERTAINLY_HARMLESS)
-    return candidates.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0)) \
+    return candidates.withColumn("label", F.when(F.col("candidate").rlike(PLACEHOLDER), 0.0) \
+        .when(secret, 1.0).when(harmless, 0.0)) \
         .where("label IS NOT NULL")
 
 
