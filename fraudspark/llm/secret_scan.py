@@ -54,8 +54,11 @@ PLACEHOLDER = (r"(?i)^(none|null|nil|true|false|undefined|\*+|x+|\$\{.*\}?|\$[A-
 #: Secrets told by their place or form: what leads to the value, and the value.
 #: A quoted value ends at its quote, another one at a space.
 _QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\n]|\\.)++(?={q})" for q in "\"'`")
+#: First letters of the credential words, which spare most places the full comparison.
+_INITIALS = "".join(w[0] + w[0].upper() for w in CREDENTIAL_WORDS.split("|"))
 NAMED_VALUES = (
-    rf"((?i:(?!authors?\b)(?:{CREDENTIAL_WORDS}))[\w\-]{{0,20}}[\"'`\]]{{0,2}}\s{{0,4}}"
+    rf"((?=[{_INITIALS}])(?i:(?!authors?\b)(?:{CREDENTIAL_WORDS}))"
+    rf"[\w\-]{{0,20}}[\"'`\]]{{0,2}}\s{{0,4}}"
     rf"(?:=>|:=|=|:)\s{{0,4}}(?:(?i:bearer|basic|token)\s{{1,4}})?[\"'`]?)({_QUOTED}|[^\s\"'`]++)",
     r"((?<![\w.%+\-])(?:[A-Za-z][A-Za-z0-9+.\-]*+://)?[\w.%+\-]*+:)([^\s:/@]++)(?=@[\w\[])",
     rf"((?<![A-Za-z0-9]))({ISSUED_KEY})(?![A-Za-z0-9])")
@@ -75,15 +78,16 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = F.coalesce(col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
     found = docs.select(col(id_col).alias("id"), path.alias("path"),
                         text_or_empty(text_col).alias("text"))
-    named, rest = [], F.col("text")
-    for pattern in NAMED_VALUES:
-        leads, values = (F.regexp_extract_all(rest, F.lit(pattern), F.lit(i)) for i in (1, 2))
-        named.append(F.zip_with(leads, values, _finding))
-        rest = F.regexp_replace(rest, pattern, "$1 ")
-    runs = F.filter(F.regexp_extract_all(rest, F.lit(CANDIDATE), F.lit(0)),
+    found = found.withColumn("rest", F.col("text"))
+    for i, pattern in enumerate(NAMED_VALUES):
+        leads, values = (F.regexp_extract_all("rest", F.lit(pattern), F.lit(k)) for k in (1, 2))
+        found = found.withColumn(f"named{i}", _once(F.zip_with(leads, values, _finding))) \
+            .withColumn("rest", _once(F.regexp_replace("rest", pattern, "$1 ")))
+    runs = F.filter(F.regexp_extract_all("rest", F.lit(CANDIDATE), F.lit(0)),
                     lambda c: F.length(c) >= LEAST_LENGTH)
-    every = F.concat(*named, F.transform(runs, lambda c: _finding(F.lit(""), c)))
-    each = found.withColumn("all", F.filter(every, lambda f: f["value"] != "")) \
+    every = F.concat(*[f"named{i}" for i in range(len(NAMED_VALUES))],
+                     F.transform(runs, lambda c: _finding(F.lit(""), c)))
+    each = found.withColumn("all", _once(F.filter(every, lambda f: f["value"] != ""))) \
         .where(F.size("all") > 0) \
         .withColumn("values", F.col("all.value")) \
         .withColumn("candidate", F.explode(F.array_distinct("values"))) \
@@ -97,6 +101,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return around.select("id", "candidate", "position", "places", "before", *_features())
 
 
+def _once(value: Column) -> Column:
+    """The value, which Spark would otherwise compute again wherever it is used."""
+    return F.explode(F.array(value))
+
+
 def _finding(lead: Column, value: Column) -> Column:
     """A value without the signs that end a sentence or statement, unless quoted."""
     bare = F.regexp_replace(value, r"[.,;]+$", "")
