@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from fraudspark.llm.columns import add_from_texts, col, pack_row, read, unpack_row
 
-#: Labelled texts of each class to fit on, and the longest of them in
-#: characters.  Together they bound what the driver holds.
+#: Labelled texts of each class to sample for fitting; those with more characters
+#: than the second number are left out.  Together they bound what the driver holds.
 TEXTS_PER_CLASS = 4_000
 LONGEST_TRAINING_TEXT = 20_000
 #: Bytes of a window, and from the start of one to the next.
@@ -213,21 +213,39 @@ def _join_grams(telling: dict[bytes, int], size: int) -> list[bytes]:
     return passages[::-1]
 
 
+def _sample(labels: DataFrame, shares: dict[int, int], per_class: int) -> DataFrame:
+    """Up to ``per_class`` rows of each label, by a hash of their ids.
+
+    Only about twice as many are compared, however many there are."""
+    def of(label: int) -> DataFrame:
+        thin = max(1, shares.get(label, 0) // (2 * per_class))
+        rows = labels.where((F.col("label") == label)
+                            & (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(thin)) == 0))
+        return rows.orderBy(F.xxhash64("id"), "id").limit(per_class)
+
+    return of(0).unionByName(of(1))
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 id_col: str = "doc_id") -> ToxicityModel:
+                 id_col: str = "doc_id", texts: DataFrame | None = None) -> ToxicityModel:
     """Fit on a bounded sample of labelled texts, repeated texts counted once.
 
-    Without texts of both classes the model scores everything 0.
+    The sample is drawn from ids and labels alone, and only its own texts are
+    fetched, from ``texts`` if ``labelled`` has none.  Without texts of both
+    classes the model scores everything 0.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"),
-        F.xxhash64(id_col).alias("place"))
-    shares = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    texts = {label: [spaced_words(r["text"].encode()) for r in
-                     rows.where((F.col("label") == label)
-                                & (F.length("text") <= LONGEST_TRAINING_TEXT))
-                     .orderBy("place").limit(TEXTS_PER_CLASS).collect()] for label in (0, 1)}
-    return fit_on_texts(texts[0], texts[1], shares)
+    labels = labelled.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    shares = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    chosen = labels.sparkSession.createDataFrame(
+        _sample(labels, shares, TEXTS_PER_CLASS).collect(), labels.schema)
+    rows = (labelled if texts is None else texts).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = rows.join(F.broadcast(chosen), "id").where(F.length("text") <= LONGEST_TRAINING_TEXT)
+    by_label: dict[int, list[bytes]] = {0: [], 1: []}
+    for row in found.select("label", "text").collect():
+        by_label[row["label"]].append(spaced_words(row["text"].encode()))
+    return fit_on_texts(by_label[0], by_label[1], shares)
 
 
 def fit_on_texts(ordinary: list[bytes], toxic: list[bytes],
@@ -297,8 +315,7 @@ def held_out(id_col: str) -> Column:
 def fit_on_labels(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of a folder's labelled documents, without the held-out ones."""
     labels = read(spark, data_dir, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    return fit_toxicity(read(spark, data_dir, "documents").select("doc_id", "text")
-                        .join(labels, "doc_id"))
+    return fit_toxicity(labels, texts=read(spark, data_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
