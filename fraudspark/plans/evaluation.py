@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudspark.operators import metrics
+from fraudspark.operators.intervals import confidence_intervals
+from fraudspark.session import materialize
 from fraudspark.sources.tables import model_scores_table, holdout_table
 
 
@@ -58,3 +60,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with the highest (F1 + ROC-AUC) / 2 on the labelled holdout."""
     return metrics.best_of(model_leaderboard(spark, data_dir), "model_name")
+
+
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each deployed model's metrics could be off, given the holdout's few cases."""
+    scored = materialize(scored_set(spark, data_dir), "scored_set")
+    return confidence_intervals(scored, "model_name")

@@ -20,10 +20,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudspark.operators import models
+from fraudspark.operators.calibration import calibrate, fit_calibration
 from fraudspark.operators.featurizer import fit_features
 from fraudspark.operators.metrics import leaderboard
 from fraudspark.operators.sampling import FIT, VALIDATION, stratified_split
@@ -48,6 +50,11 @@ class TrainingRun:
     model_paths: dict[str, str]
     best_path: str
 
+    @property
+    def work_dir(self) -> str:
+        """Where the run keeps its split, its models and what is fitted on them."""
+        return self.best_path.rsplit("/", 1)[0]
+
 
 def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
                      candidates=None, fraction: float = 0.2, seed: int = 42,
@@ -215,6 +222,23 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(labelled, ["Model"])
 
 
+def calibrated_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holdout payment's score and the probability of fraud that it stands for.
+
+    The map is fitted on the winner's validation scores alone and saved beside
+    the model, so that later payments are calibrated alike."""
+    run = training_run(spark, data_dir)
+    model, path = models.load(run.best_path), f"{run.work_dir}/calibration"
+    if not path_exists(spark, path):
+        validation = read_written(spark, f"{run.work_dir}/split") \
+            .where(F.col("subset") == VALIDATION)
+        fit_calibration(models.score(model, validation, keep=("txn_id", "is_fraud"))) \
+            .write().overwrite().save(path)
+    holdout = holdout_table(spark, data_dir).dropDuplicates(["txn_id"])
+    return calibrate(models.score(model, holdout), IsotonicRegressionModel.load(path)) \
+        .select("txn_id", "score", "probability")
+
+
 def _fit_all_and_score(spark: SparkSession, data_dir: str, classifier) -> DataFrame:
     train = train_table(spark, data_dir)
     features = fit_features(train)
