@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudspark.operators import card_trails, hotspots
+from fraudspark.operators import card_trails, hotspots, rings
 from fraudspark.sources.tables import holdout_table, train_table
 
 
@@ -22,3 +22,8 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_hotspots_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas in which fraud cases crowd together on the map."""
     return hotspots.fraud_hotspots_by_place(train_table(spark, data_dir))
+
+
+def fraud_ring_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards and merchants by how closely shared payments tie them to fraud."""
+    return rings.fraud_ring_risk(train_table(spark, data_dir))

@@ -7,9 +7,12 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudspark.operators import reports
-from fraudspark.sources.tables import train_table
+from fraudspark.operators.running_reports import RunningReports
+from fraudspark.session import fresh_path
+from fraudspark.sources.tables import feed_table, train_table
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,18 @@ def fraud_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.eda_report(train_table(spark, data_dir))
 
 
+def refresh_fraud_reports(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
+    """The five reports after the live feed was taken in, part by part as it arrived."""
+    running = RunningReports(spark, fresh_path(spark, "running_reports"))
+    running.start(train_table(spark, data_dir))
+    feed = feed_table(spark, data_dir).withColumn(
+        "_at", F.unix_micros(F.col("arrival_ts").cast("timestamp")).cast("double"))
+    cuts = feed.approxQuantile("_at", [i / parts for i in range(1, parts)], 0.01)
+    for start, end in zip([float("-inf"), *cuts], [*cuts, float("inf")]):
+        running.take_in(feed.where((F.col("_at") > start) & (F.col("_at") <= end)).drop("_at"))
+    return running.read()
+
+
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories are risky relative to their volume."""
     return reports.fraud_rate_by_category(train_table(spark, data_dir))

@@ -35,6 +35,11 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [str(s.getPath().toString()) for s in found]
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The completely written tables among the folders that a pattern names."""
+    return [marker.rsplit("/", 1)[0] for marker in _glob(spark, f"{pattern}/_SUCCESS")]
+
+
 def _committed_attempts(spark: SparkSession, path: str, batch: str = "*") -> dict[int, str]:
     """One committed attempt folder per batch id (the first by name)."""
     chosen: dict[int, str] = {}
