@@ -33,8 +33,9 @@ EXPECTED_FIELDS = 1 + len(TRANSACTION_SCHEMA.fields)
 # The header line the declared schema implies: an unnamed index, then the names.
 EXPECTED_HEADER = "," + ",".join(f.name for f in TRANSACTION_SCHEMA.fields)
 
-# A quoted field may hold commas; in others a double quote is a character like any.
-_FIELD = r'"(?:[^"]|"")*+"(?=,|\z)|(?!")[^,]*+'
+# A quoted field may hold commas, and so may a quoted stretch within another field.
+# A double quote that nothing closes is a character like any.
+_FIELD = r'"(?:[^"]|"")*+"(?=,|\z)|(?!")(?:[^,"]++|"[^"]*+"|")*+'
 _LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _FIELD_PATTERN = rf",({_FIELD})"
 _INTEGER_PATTERN = r"^[+-]?[0-9]+\z"

@@ -145,3 +145,15 @@ def test_jdbc_reader_needs_exactly_one_of_table_or_query(spark):
         read_jdbc(spark, "jdbc:none:example")
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:none:example", table="t", query="SELECT 1")
+
+
+def test_commas_within_quoted_stretches_do_not_split(spark):
+    """Made-up merchants: a quoted stretch inside, one that nothing closes, and both."""
+    names = ['Joe "X, Y" Co', 'Pipes 5" wide', 'A "b, c" and "d, e" f']
+    rest = "," * (len(EXPECTED_HEADER.split(",")) - 5)
+    rows = [("made_up.csv", 1, EXPECTED_HEADER)] + [
+        ("made_up.csv", i + 2, f"{i},{i},,{i},{name}{rest}") for i, name in enumerate(names)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    valid, rejects = parse_export_lines(lines)
+    assert [r["merchant"] for r in valid.orderBy("line_no").collect()] == names
+    assert rejects.count() == 0
