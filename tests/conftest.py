@@ -38,6 +38,11 @@ def sf0001() -> str:
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     path = data_dir("odd")

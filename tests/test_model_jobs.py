@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fraudspark.operators import models
+from fraudspark.operators.metrics import roc_auc
 from fraudspark.plans import modeling
 from fraudspark.sources.tables import holdout_table
 
@@ -37,3 +38,11 @@ def test_each_learner_scores_every_holdout_row(spark, sf0001, monkeypatch, job,
     scored = job(spark, sf0001)
     assert scored.count() == holdout_table(spark, sf0001).count()
     assert scored.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("job", [modeling.random_forest_holdout_scores,
+                                 modeling.boosted_trees_holdout_scores])
+def test_learners_rank_later_fraud_well(spark, sf01, job):
+    """Fitted on 100,000 training payments, judged on the months after them."""
+    scored = job(spark, sf01)
+    assert roc_auc(scored).first()["roc_auc"] >= 0.75
