@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fraudspark.operators import models
 from fraudspark.operators.calibration import calibrate, fit_calibration
+from fraudspark.operators.explanations import explain_scores
 from fraudspark.operators.featurizer import fit_features
 from fraudspark.operators.metrics import leaderboard
 from fraudspark.operators.sampling import FIT, VALIDATION, stratified_split
@@ -239,6 +240,70 @@ def calibrated_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("txn_id", "score", "probability")
 
 
+def explain_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered each holdout payment's forest score."""
+    forest = models.load(training_run(spark, data_dir).model_paths[FOREST])
+    # Explaining takes far longer than reading, so a small table is spread out too.
+    tasks = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    payments = holdout_table(spark, data_dir).select("txn_id", *RAW_INPUTS) \
+        .repartition(tasks, "txn_id").dropDuplicates(["txn_id"])
+    return explain_scores(forest, payments)
+
+
+def backtest_by_month(history: DataFrame, parallelism: int = 4) -> DataFrame:
+    """How a forest fitted on all earlier months does in each month but the first.
+
+    ``history`` holds raw payments, each once.  A payment's month is that of
+    ``unix_time`` in UTC; unlabelled payments take no part.  The feature state
+    comes from the fitted payments alone.  Returns ``month``, the numbers of
+    ``fitted`` and judged ``payments``, ``fraud_cases``, and the metrics of the
+    fraud class, which are NULL when the fitted payments have only one label.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"),
+                     F.floor(F.col("unix_time") / 86400).cast("int"))
+    labelled = materialize(
+        history.where(F.col("is_fraud").isNotNull())
+        .select(F.trunc(day, "month").alias("month"), "is_fraud", *RAW_INPUTS), "history")
+    # One row per calendar month.
+    months = labelled.groupBy("month").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("is_fraud").alias("fraud_cases")) \
+        .orderBy("month").collect()
+    totals, testable, fitted, fraud = [], [], 0, 0
+    for row in months:
+        if fitted:
+            totals.append((row["month"], fitted, row["payments"], row["fraud_cases"]))
+            if 0 < fraud < fitted:
+                testable.append(row["month"])
+        fitted, fraud = fitted + row["payments"], fraud + row["fraud_cases"]
+
+    def judge(month) -> DataFrame:
+        earlier = labelled.where(F.col("month") < F.lit(month))
+        model = models.fit(fit_features(earlier), models.random_forest(), earlier)
+        return materialize(models.score(model, labelled.where(F.col("month") == F.lit(month)),
+                                        keep=("month", "is_fraud")), "backtest_scores")
+
+    spark = history.sparkSession
+    scored = spark.createDataFrame([], "month date, is_fraud int, score double, prediction int")
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for part in pool.map(judge, testable):
+            scored = scored.unionByName(part)
+    board = leaderboard(scored, ["month"]).select(
+        "month", F.col("Precision").alias("precision"), F.col("Recall").alias("recall"),
+        F.col("F1-Score").alias("f1"), F.col("ROC-AUC").alias("roc_auc"))
+    return spark.createDataFrame(
+        totals, "month date, fitted long, payments long, fraud_cases long") \
+        .join(board, "month", "left")
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether models hold up over time: each month judged by a forest fitted before it."""
+    columns = ["txn_id", "unix_time", "is_fraud", *RAW_INPUTS]
+    train, holdout = (table(spark, data_dir).select(columns).dropDuplicates(["txn_id"])
+                      for table in (train_table, holdout_table))
+    return backtest_by_month(train.unionByName(holdout))
+
+
 def _fit_all_and_score(spark: SparkSession, data_dir: str, classifier) -> DataFrame:
     train = train_table(spark, data_dir)
     features = fit_features(train)
