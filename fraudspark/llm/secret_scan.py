@@ -87,17 +87,27 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     lambda c: F.length(c) >= LEAST_LENGTH)
     every = F.concat(*[f"named{i}" for i in range(len(NAMED_VALUES))],
                      F.transform(runs, lambda c: _finding(F.lit(""), c)))
-    each = found.withColumn("all", _once(F.filter(every, lambda f: f["value"] != ""))) \
-        .where(F.size("all") > 0) \
-        .withColumn("values", F.col("all.value")) \
-        .withColumn("candidate", F.explode(F.array_distinct("values"))) \
-        .withColumn("lead", F.expr("all[array_position(values, candidate) - 1].lead")) \
-        .withColumn("position", F.expr(
-            "greatest(locate(concat(lead, candidate), text) + length(lead), 1) - 1"))
-    around = each.select(
-        "id", "path", "candidate", F.col("position").cast("long").alias("position"),
-        F.size(F.filter("values", lambda c: c == F.col("candidate"))).cast("long").alias("places"),
-        F.expr("substring(text, greatest(position - 23, 1), least(position, 24))").alias("before"))
+    ordered = found.withColumn("found", _once(F.array_sort(F.transform(
+        F.filter(every, lambda f: f["value"] != ""),
+        lambda f, i: F.struct(f["value"].alias("value"), i.alias("at"), f["lead"].alias("lead")))))) \
+        .where(F.size("found") > 0)
+    # Equal values now stand together, the first place in front.
+    distinct = ordered.withColumn("firsts", _once(F.filter(
+        F.transform("found", lambda f, i: F.struct(
+            f["value"].alias("value"), f["lead"].alias("lead"), i.alias("start"))),
+        lambda f: ~F.get("found", f["start"] - 1)["value"].eqNullSafe(f["value"]))))
+    # Everything that needs the text happens here: only small values leave its row.
+    located = distinct.withColumn("places", _once(F.transform("firsts", lambda f, i: F.struct(
+        f["value"].alias("candidate"),
+        (F.greatest(F.position(F.concat(f["lead"], f["value"]), F.col("text")) + F.length(f["lead"]), F.lit(1)) - 1)
+        .alias("position"),
+        (F.coalesce(F.get("firsts", i + 1)["start"], F.size("found")) - f["start"])
+        .alias("places")))))
+    around = located.select("id", "path", F.inline(F.transform("places", lambda f: F.struct(
+        f["candidate"].alias("candidate"), f["position"].cast("long").alias("position"),
+        f["places"].cast("long").alias("places"),
+        F.substring("text", F.greatest(f["position"] - 23, F.lit(1)),
+                    F.least(f["position"], F.lit(24))).alias("before")))))
     return around.select("id", "candidate", "position", "places", "before", *_features())
 
 
