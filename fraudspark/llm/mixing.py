@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudspark.llm.columns import NON_SPACES, col, read, text_or_empty
+from fraudspark.llm.columns import NON_SPACES, col, pack_row, read, text_or_empty, unpack_row
 from fraudspark.session import materialize
 
 #: Weights of the sources in name order, repeating.
@@ -133,12 +133,12 @@ def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def take_mix(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it."""
-    mix = mix_documents(docs, labels).where("epochs > 0") \
-        .select(F.col("id").alias("_id"), F.col("source").alias("_source"), "epochs")
-    taken = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id"))
-                      & F.col("source").eqNullSafe(F.col("_source")))
-    return taken.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("epochs")))) \
-        .select(*[col(c) for c in docs.columns])
+    mix = mix_documents(docs, labels).where("epochs > 0").select("id", "source", "epochs")
+    taken = docs.select(pack_row(docs).alias("row")).join(
+        mix, F.col("row.doc_id").eqNullSafe(F.col("id"))
+        & F.col("row.source").eqNullSafe(F.col("source")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("epochs")))) \
+        .select(*unpack_row("row", docs.columns, {}))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudspark.llm.columns import col, read, text_or_empty
+from fraudspark.llm.columns import col, pack_row, read, text_or_empty, unpack_row
 from fraudspark.llm.components import connected_components
 from fraudspark.llm.words import Words, in_portions, runs
 from fraudspark.session import materialize
@@ -235,10 +235,16 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """The document with the smallest id of each class of near duplicates.
 
-    Rows with a NULL id cannot be told apart and all stay."""
-    dropped = find_near_duplicates(docs, id_col, text_col).where("id <> class_id") \
-        .select(F.col("id").alias("_dropped"))
-    return docs.join(dropped, col(id_col) == F.col("_dropped"), "left_anti")
+    Rows are told apart by id and text, so another text with a dropped row's id
+    stays, and rows that are equal in both stay or go together.  A NULL id
+    counts as the smallest."""
+    tag = F.struct(col(id_col).alias("id"), F.unhex(F.md5(text_or_empty(text_col).cast("binary")))
+                   .alias("digest"))
+    tagged = docs.select(tag.alias("tag"), col(text_col).alias("text"))
+    dropped = find_near_duplicates(tagged, "tag", "text").where("id <> class_id").select("id")
+    rows = docs.select(pack_row(docs).alias("row"), tag.alias("tag"))
+    return rows.join(dropped, F.col("tag") == F.col("id"), "left_anti") \
+        .select(*unpack_row("row", docs.columns, {}))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
