@@ -5,7 +5,8 @@ table learns the category vocabulary and the per-category mean amount in one
 aggregation.  The resulting ``PaymentFeaturesModel`` is a ``Transformer`` that
 derives, row by row and without any shuffle:
 
-* ``age`` (calendar-year difference), ``is_night`` and ``is_weekend``;
+* ``age`` (calendar-year difference), ``is_night`` and ``is_weekend``, from texts
+  or from times and dates that are parsed already;
 * ``atm_to_cat_avg_ratio`` = amount / fitted mean of its category;
 * ``category_flags``: one 0/1 per vocabulary value except the first.
 
@@ -22,7 +23,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,9 +133,11 @@ class PaymentFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, Default
         amount = F.col(self.getOrDefault(self.amountCol))
         # Parse the texts and look the category up once, in their own
         # projection; the feature columns then read these intermediate values.
+        time, dob = self.getOrDefault(self.timeCol), self.getOrDefault(self.dobCol)
+        texts = {name for name, kind in dataset.dtypes if kind == "string"}
         staged = dataset.withColumns({
-            "_ts": parse_time(self.getOrDefault(self.timeCol)),
-            "_birth": parse_date(self.getOrDefault(self.dobCol)),
+            "_ts": parse_time(time) if time in texts else F.col(time),
+            "_birth": parse_date(dob) if dob in texts else F.col(dob),
         })
         staged = look_up(staged, vocab, self.getOrDefault(self.categoryCol),
                          {"_pos": (range(1, len(vocab) + 1), "int"), "_mean": (means, "double")})
@@ -147,10 +150,20 @@ class PaymentFeaturesModel(Model, _FeatureParams, DefaultParamsReadable, Default
             "category_flags": flags_from_position(pos, len(vocab), drop_first=True),
         })
         if self.getOrDefault(self.flagColumns):
-            out = out.withColumns({name: F.when(pos == i + 2, 1.0).otherwise(0.0)
-                                   for i, name in enumerate(self.flagColumnNames())})
+            out = out.withColumns(self._flags(pos))
         return out.drop("_ts", "_birth", "_pos", "_mean")
 
+    def _flags(self, pos: Column) -> dict[str, Column]:
+        return {name: F.when(pos == i + 2, 1.0).otherwise(0.0)
+                for i, name in enumerate(self.flagColumnNames())}
+
+    def withFlagColumns(self, dataset: DataFrame) -> DataFrame:
+        """Add each flag as its own column; ``dataset`` needs only the category."""
+        vocab = self.getVocabulary()
+        placed = look_up(dataset, vocab, self.getOrDefault(self.categoryCol),
+                         {"_pos": (range(1, len(vocab) + 1), "int")})
+        return placed.withColumns(self._flags(F.col("_pos"))).drop("_pos")
+
 
 def fit_features(train: DataFrame, **params) -> PaymentFeaturesModel:
     """Fit the vocabulary and category means on raw training payments."""

@@ -104,7 +104,7 @@ def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
 
 
 # Changes with the features that models learn from, so that saved runs are not reused.
-FEATURE_VERSION = 1
+FEATURE_VERSION = 2
 
 
 def _settings() -> str:
@@ -233,10 +233,10 @@ def calibrated_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     if not path_exists(spark, path):
         validation = read_written(spark, f"{run.work_dir}/split") \
             .where(F.col("subset") == VALIDATION)
-        fit_calibration(models.score(model, validation, keep=("txn_id", "is_fraud"))) \
+        fit_calibration(models.score_table(model, validation, keep=("txn_id", "is_fraud"))) \
             .write().overwrite().save(path)
     holdout = holdout_table(spark, data_dir).dropDuplicates(["txn_id"])
-    return calibrate(models.score(model, holdout), IsotonicRegressionModel.load(path)) \
+    return calibrate(models.score_table(model, holdout), IsotonicRegressionModel.load(path)) \
         .select("txn_id", "score", "probability")
 
 
