@@ -24,6 +24,7 @@ from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudspark.functions.calendar import parse_date, parse_time
 from fraudspark.operators import models
 from fraudspark.operators.calibration import calibrate, fit_calibration
 from fraudspark.operators.explanations import explain_scores
@@ -262,9 +263,12 @@ def backtest_by_month(history: DataFrame, parallelism: int = 4) -> DataFrame:
     """
     day = F.date_add(F.lit("1970-01-01").cast("date"),
                      F.floor(F.col("unix_time") / 86400).cast("int"))
+    # Every month's fit reads all earlier payments, so their texts are parsed once for all.
     labelled = materialize(
         history.where(F.col("is_fraud").isNotNull())
-        .select(F.trunc(day, "month").alias("month"), "is_fraud", *RAW_INPUTS), "history")
+        .select(F.trunc(day, "month").alias("month"), "is_fraud", "amt", "category",
+                parse_time("trans_date_trans_time").alias("trans_date_trans_time"),
+                parse_date("dob").alias("dob")), "history")
     # One row per calendar month.
     months = labelled.groupBy("month").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("is_fraud").alias("fraud_cases")) \
@@ -280,8 +284,9 @@ def backtest_by_month(history: DataFrame, parallelism: int = 4) -> DataFrame:
     def judge(month) -> DataFrame:
         earlier = labelled.where(F.col("month") < F.lit(month))
         model = models.fit(fit_features(earlier), models.random_forest(), earlier)
-        return materialize(models.score(model, labelled.where(F.col("month") == F.lit(month)),
-                                        keep=("month", "is_fraud")), "backtest_scores")
+        judged = labelled.where(F.col("month") == F.lit(month))
+        return materialize(models.score_table(model, judged, keep=("month", "is_fraud")),
+                           "backtest_scores")
 
     spark = history.sparkSession
     scored = spark.createDataFrame([], "month date, is_fraud int, score double, prediction int")
