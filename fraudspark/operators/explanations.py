@@ -10,7 +10,8 @@ One leaf adds its value times one factor for each feature on its path: whether
 the payment meets the splits on a known feature, or the share of training rows
 that did on an unknown one.  The average over all orders is then an integral of
 a polynomial, which Gauss-Legendre points give exactly, so no order or subset is
-ever listed.  Payments that meet the same features of a leaf are worked out once.
+ever listed.  Payments that meet the same features of a leaf are worked out once,
+and so are those that are alike in all that the model looks at.
 
 The trees go to the tasks along with the function.  Their size depends on the
 forest's settings, not on the payments.
@@ -30,8 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudspark.operators.models import classifier_of, features_of
-from fraudspark.session import fresh_path
+from fraudspark.operators.models import classifier_of, features_of, place, score_profiles
+from fraudspark.session import fresh_path, materialize
 
 
 @dataclass
@@ -143,12 +144,14 @@ def explain_scores(model: PipelineModel, payments: DataFrame,
     """
     spark = payments.sparkSession
     trees = read_trees(spark, classifier_of(model))
-    scored = model.transform(payments).select(
-        *keep, vector_to_array("probability")[1].alias("score"),
+    placed = materialize(place(model, payments, keep), "placed")
+    scored = score_profiles(model, placed).select(
+        "_profile", vector_to_array("probability")[1].alias("score"),
         vector_to_array("features").alias("features"))
     kept = T.StructType(scored.schema.fields[:-1])
-    explained = scored.mapInArrow(_explainer(trees, kept), T.StructType(
-        [*kept.fields, T.StructField("contributions", T.ArrayType(T.DoubleType()))]))
+    explained = placed.join(materialize(scored.mapInArrow(_explainer(trees, kept), T.StructType(
+        [*kept.fields, T.StructField("contributions", T.ArrayType(T.DoubleType()))])),
+        "contributions"), "_profile")
     names = F.array(*[F.lit(name) for name in features_of(model).featureNames()])
     base = float(np.mean([tree.value[0] for tree in trees]))
     return explained.select(*keep, "score", F.posexplode("contributions").alias("at", "contribution")) \

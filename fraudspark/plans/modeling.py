@@ -244,11 +244,8 @@ def calibrated_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature raised or lowered each holdout payment's forest score."""
     forest = models.load(training_run(spark, data_dir).model_paths[FOREST])
-    # Explaining takes far longer than reading, so a small table is spread out too.
-    tasks = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
     payments = holdout_table(spark, data_dir).select("txn_id", *RAW_INPUTS) \
-        .repartition(tasks, "txn_id").dropDuplicates(["txn_id"])
+        .dropDuplicates(["txn_id"])
     return explain_scores(forest, payments)
 
 
