@@ -203,7 +203,7 @@ def score_saved(spark: SparkSession, model_path: str, rows: DataFrame, target: s
     """
     if not path_exists(spark, model_path):
         raise FileNotFoundError(f"no saved model at {model_path}; train one first")
-    scored = models.score(models.load(model_path), rows, keep=keep)
+    scored = models.score_table(models.load(model_path), rows, keep=keep)
     write_table(scored, target)
     return read_written(spark, target)
 
