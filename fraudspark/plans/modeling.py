@@ -312,8 +312,8 @@ def _fit_all_and_score(spark: SparkSession, data_dir: str, classifier) -> DataFr
     fitted = models.fit(features, classifier, train)
     path = fresh_path(spark, "models")
     fitted.write().overwrite().save(path)
-    return models.score(models.load(path), holdout_table(spark, data_dir),
-                        keep=("txn_id", "is_fraud"))
+    return models.score_table(models.load(path), holdout_table(spark, data_dir),
+                              keep=("txn_id", "is_fraud"))
 
 
 def random_forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
