@@ -72,12 +72,12 @@ def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
                              fraction=fraction, seed=seed, carry=RAW_INPUTS)
     write_table(split.hint("rebalance"), f"{work_dir}/split")
     rows = read_written(spark, f"{work_dir}/split")
-    fit_rows = rows.where(F.col("subset") == FIT)
+    profiles = models.summarize(features, rows.where(F.col("subset") == FIT))
     validation = rows.where(F.col("subset") == VALIDATION)
 
     def fit_one(position: int, classifier) -> str:
         path = f"{work_dir}/models/{position}"
-        models.fit(features, classifier, fit_rows).write().overwrite().save(path)
+        models.fit_profiles(profiles, classifier).write().overwrite().save(path)
         return path
 
     # Candidates are independent: fit them as concurrent Spark jobs (as
@@ -88,7 +88,8 @@ def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
     paths, scored = {}, []
     for position, ((name, _), path) in enumerate(zip(candidates, saved)):
         paths[name] = path
-        scored.append(models.score(models.load(path), validation, keep=("txn_id", "is_fraud"))
+        scored.append(models.score_table(models.load(path), validation,
+                                         keep=("txn_id", "is_fraud"))
                       .withColumn("Model", F.lit(name)).withColumn("position", F.lit(position)))
     union = scored[0]
     for part in scored[1:]:
