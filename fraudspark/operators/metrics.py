@@ -16,6 +16,7 @@ All metrics accept grouping columns, e.g. one row per model.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ from fraudspark.operators.ordering import running_before
 from fraudspark.session import materialize
 
 THRESHOLD = 0.5
+#: About how many logged scores one task holds while it picks the latest.
+ROWS_PER_PART = 250_000
 
 
 def predict_flag(score: Column | str, threshold: float = THRESHOLD) -> Column:
@@ -41,15 +44,18 @@ def latest_scores(scores: DataFrame, holdout: DataFrame, model: str = "model_nam
     going to the higher score; the payment is dropped when that score is NULL
     or it has no holdout row with a label.  Holdout copies count once.
 
-    Plan: labels collapse to one row per payment; the join on the payment key
-    shuffles both sides by that key.  The pick is then two hash aggregates
-    (highest score per timestamp, then the score of the latest timestamp),
-    both clustered by the join's partitioning, so no further shuffle and no
-    sort is needed.
+    Plan: both sides are dealt by payment, into parts that grow in number and
+    not in size with the log.  Labels collapse to one row per payment and are
+    joined.  The pick is then two hash aggregates (highest score per timestamp,
+    then the score of the latest timestamp), both within the same parts, so no
+    further shuffle and no sort is needed.
     """
-    labels = (holdout.where(F.col(label).isNotNull()).groupBy(key)
-              .agg(F.max(label).alias(label)))
-    joined = scores.select(model, key, "scored_at", "score").join(labels, on=key, how="inner")
+    least = scores.sparkSession.sparkContext.defaultParallelism
+    parts = max(least, math.ceil(scores.count() / ROWS_PER_PART))
+    labels = (holdout.where(F.col(label).isNotNull()).select(key, label)
+              .repartition(parts, key).groupBy(key).agg(F.max(label).alias(label)))
+    joined = scores.select(model, key, "scored_at", "score").repartition(parts, key) \
+        .join(labels, on=key, how="inner")
     per_time = (joined.groupBy(model, key, "scored_at")
                 .agg(F.max("score").alias("score"), F.max(label).alias(label)))
     picked = (per_time.groupBy(model, key)

@@ -126,3 +126,12 @@ def test_auc_denominator_does_not_overflow(spark):
     expected = (2e9 * (3e12 + 0.5e12) + 1e9 * (0.5 * 3e12)) / (3e9 * 4e12)
     assert (auc.positives, auc.negatives) == (3 * 10**9, 4 * 10**12)
     assert auc.roc_auc == pytest.approx(expected)
+
+
+def test_a_longer_score_log_is_dealt_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "ROWS_PER_PART", 50)
+    scores = spark.range(1000).selectExpr("'m' AS model_name", "id AS txn_id", "0.5D AS score",
+                                          "TIMESTAMP_NTZ'2025-01-01 00:00:00' AS scored_at")
+    holdout = spark.range(1000).selectExpr("id AS txn_id", "CAST(id % 2 AS int) AS is_fraud")
+    picked = metrics.latest_scores(scores, holdout)
+    assert picked.rdd.getNumPartitions() == 20 and picked.count() == 1000
