@@ -97,11 +97,14 @@ def score_feed(spark: SparkSession, stream: DataFrame, model_path: str, target:
                checkpoint: str, every: str | None = None):
     """Append the saved model's score and flag for every delivery.
 
-    Raises when no model is saved at ``model_path``.
+    Trees take far longer than reading, so each micro-batch is spread over all
+    cores, even if it is a single file.  Raises when no model is saved at
+    ``model_path``.
     """
     if not path_exists(spark, model_path):
         raise FileNotFoundError(f"no saved model at {model_path}; train one first")
-    scored = models.score(models.load(model_path), stream, keep=("seq_no", "txn_id"))
+    spread = stream.repartition(spark.sparkContext.defaultParallelism)
+    scored = models.score(models.load(model_path), spread, keep=("seq_no", "txn_id"))
     return _append_files(scored, target, checkpoint, every)
 
 

@@ -96,6 +96,20 @@ def test_stream_features_and_scores_equal_batch(spark, odd, landing, tmp_path):
                         str(tmp_path / "s2"), str(tmp_path / "ck3"))
 
 
+def test_one_file_of_the_feed_is_scored_in_several_tasks(spark, odd, landing, tmp_path):
+    folder, deliver = landing
+    deliver(1)
+    model_path, scores = str(tmp_path / "model"), str(tmp_path / "scores")
+    train = train_table(spark, odd)
+    models.save(models.fit(fit_features(train), models.random_forest(trees=2, max_depth=2), train),
+                model_path)
+    feed.score_feed(spark, _stream(spark, folder), model_path, scores, str(tmp_path / "ck"))
+    written = spark.read.parquet(scores)
+    assert written.select(F.input_file_name()).distinct().count() == \
+        spark.sparkContext.defaultParallelism
+    assert written.count() == spark.read.parquet(f"{folder}/part1").count()
+
+
 def test_feed_features_equal_holdout_style_features(spark, odd):
     state = fit_features(train_table(spark, odd))
     a = feature_jobs.featurize(state, feed_table(spark, odd).withColumn("is_fraud", F.lit(None)))
