@@ -66,6 +66,20 @@ def test_split_sizes_are_exact_and_repeatable(spark):
     assert sorted(map(tuple, got)) != sorted(map(tuple, other_seed.collect()))
 
 
+def test_split_ranks_only_rows_at_the_cut(spark, monkeypatch):
+    ranked = []
+
+    def collapse(df, *args, **settings):
+        ranked.append(df.count())
+        return ordering.collapse_copies(df, *args, **settings)
+
+    monkeypatch.setattr(sampling, "collapse_copies", collapse)
+    rows = spark.range(100_000).selectExpr("id AS txn_id", "CAST(id % 50 = 0 AS int) AS is_fraud")
+    split = sampling.stratified_split(rows)
+    assert split.where("subset = 'validation'").count() == 20_000
+    assert 0 < sum(ranked) < 100
+
+
 def test_split_of_training_table(spark, odd):
     split = features.stratified_validation_split(spark, odd)
     counts = {(r.is_fraud, r.subset): r["count"] for r in
