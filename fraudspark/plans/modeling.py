@@ -63,13 +63,16 @@ def train_and_select(spark: SparkSession, train: DataFrame, work_dir: str,
                      parallelism: int = 2) -> TrainingRun:
     """Fit every candidate, rank them on validation rows, save the winner.
 
-    Writes the split rows (``split``), each fitted candidate (``models/<i>``)
-    and the winner (``best_model``) under ``work_dir``.
+    Writes the split rows (``split``, with their times and birth dates parsed),
+    each fitted candidate (``models/<i>``) and the winner (``best_model``) under
+    ``work_dir``.
     """
     candidates = candidates or default_candidates()
     features = fit_features(train)
-    split = stratified_split(train.select("txn_id", "is_fraud", *RAW_INPUTS),
-                             fraction=fraction, seed=seed, carry=RAW_INPUTS)
+    parsed = train.select("txn_id", "is_fraud", "amt", "category",
+                          parse_time("trans_date_trans_time").alias("trans_date_trans_time"),
+                          parse_date("dob").alias("dob"))
+    split = stratified_split(parsed, fraction=fraction, seed=seed, carry=RAW_INPUTS)
     write_table(split.hint("rebalance"), f"{work_dir}/split")
     rows = read_written(spark, f"{work_dir}/split")
     profiles = models.summarize(features, rows.where(F.col("subset") == FIT))

@@ -7,7 +7,7 @@ import pytest
 from fraudspark.operators import models
 from fraudspark.operators.metrics import roc_auc
 from fraudspark.plans import modeling
-from fraudspark.sources.tables import holdout_table
+from fraudspark.sources.tables import holdout_table, train_table
 
 
 def test_training_then_scoring_and_reports(spark, sf0001):
@@ -27,6 +27,13 @@ def test_training_then_scoring_and_reports(spark, sf0001):
         holdout.where("is_fraud IS NOT NULL").count()
 
 
+def test_training_parses_each_payment_once(spark, sf0001, tmp_path):
+    few = [("Forest", models.random_forest(trees=2, max_depth=2))]
+    modeling.train_and_select(spark, train_table(spark, sf0001), str(tmp_path), candidates=few)
+    kinds = dict(spark.read.parquet(f"{tmp_path}/split").dtypes)
+    assert (kinds["trans_date_trans_time"], kinds["dob"]) == ("timestamp_ntz", "date")
+
+
 @pytest.mark.parametrize("job, kind", [
     (modeling.random_forest_holdout_scores, "random_forest"),
     (modeling.boosted_trees_holdout_scores, "boosted_trees")])
