@@ -5,10 +5,14 @@ A delivery that joins, extends or starts a burst emits the bursts it changed;
 one that disappears because it grew at the front or merged is emitted with no
 payments.  The upsert log then holds the current bursts by card and start.
 
+Cards are kept in groups, since Spark calls Python once for each group that a
+micro-batch touches.  With a group for each card, such calls would take far
+longer than the payments themselves.
+
 A payment counts only if its first delivery arrives within ``LATEST_ARRIVAL``
 of its time.  So once the feed has moved on by more than that, nothing can reach
 a burst any more, not even a repeated delivery, and its payments are forgotten.
-Cards that no longer pay are forgotten by a timer.
+Groups whose cards no longer pay are forgotten by a timer.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,88 +37,119 @@ GAP = 30 * 60
 LATEST_ARRIVAL = 14 * 86_400
 #: How far behind the newest arrival a file of the feed may be picked up.
 DISORDER = "30 days"
+#: Groups that the cards are dealt into; fixed once a stream has a checkpoint.
+CARD_GROUPS = 256
 
 BURST_SCHEMA = T.StructType([
     T.StructField("cc_num", T.LongType()), T.StructField("start", T.LongType()),
     T.StructField("end", T.LongType()), T.StructField("payments", T.LongType()),
     T.StructField("amt_total", T.DoubleType())])
-_STATE = "txn_id array<long>, arrived array<long>, seq_no array<long>, time array<long>, " \
-    "amt array<double>"
 
 #: Time of a payment whose first delivery doesn't count; later ones don't revive it.
 NEVER = -2 ** 62
 
-#: Arrival, sequence number, time and amount of a payment's first delivery.
-Delivery = tuple[int, int, int, float]
-
-
-def bursts_of(payments: dict[int, Delivery], gap: int = GAP) -> dict[int, tuple]:
-    """End, number of payments and their ids for the start of each burst."""
-    bursts: dict[int, tuple] = {}
-    start = end = None
-    for txn_id, delivery in sorted(payments.items(), key=lambda p: p[1][2]):
-        if delivery[2] == NEVER:
-            continue
-        if end is None or delivery[2] - end > gap:
-            start, members = delivery[2], []
-        end = delivery[2]
-        members.append(txn_id)
-        bursts[start] = (end, members)
+#: First delivery of a payment, as the state keeps it: arrival in microseconds, time in seconds.
+DELIVERY = np.dtype([("cc_num", "i8"), ("txn_id", "i8"), ("arrived", "i8"), ("seq_no", "i8"),
+                     ("time", "i8"), ("amt", "f8")])
+_STATE = "deliveries binary"
+#: ``first`` is the position of a burst's first payment.
+_BURST = np.dtype([("cc_num", "i8"), ("start", "i8"), ("end", "i8"), ("payments", "i8"),
+                   ("amt_total", "f8"), ("first", "i8")])
+
+
+def _differs(rows: np.ndarray, *names: str) -> np.ndarray:
+    """Whether each row differs from the one before it in any of these fields."""
+    differs = np.ones(len(rows), dtype=bool)
+    differs[1:] = np.any([rows[n][1:] != rows[n][:-1] for n in names], axis=0)
+    return differs
+
+
+def _sorted(rows: np.ndarray, *names: str) -> np.ndarray:
+    return rows[np.lexsort([rows[n] for n in reversed(names)])]
+
+
+def _first_deliveries(held: np.ndarray, batches: Iterator[pd.DataFrame]) -> np.ndarray:
+    parts = [held]
+    for batch in batches:
+        part = np.empty(len(batch), DELIVERY)
+        for name in DELIVERY.names:
+            part[name] = batch[name].astype(DELIVERY[name])
+        parts.append(part)
+    deliveries = _sorted(np.concatenate(parts), "cc_num", "txn_id", "arrived", "seq_no")
+    return deliveries[_differs(deliveries, "cc_num", "txn_id")]
+
+
+def bursts_of(payments: np.ndarray, gap: int = GAP) -> np.ndarray:
+    """The bursts of payments that are in order of card and time."""
+    opens = _differs(payments, "cc_num")
+    opens[1:] |= np.diff(payments["time"]) > gap
+    first = np.flatnonzero(opens)
+    bursts = np.empty(len(first), _BURST)
+    bursts["first"], bursts["payments"] = first, np.diff(first, append=len(payments))
+    bursts["cc_num"], bursts["start"] = payments["cc_num"][first], payments["time"][first]
+    bursts["end"] = payments["time"][first + bursts["payments"] - 1]
+    bursts["amt_total"] = np.add.reduceat(payments["amt"], first)
     return bursts
 
 
-def _summary(card: int, start: int, end: int, amounts: list[float]) -> tuple:
-    total = math.fsum(a for a in amounts if not math.isnan(a))
-    return card, start, end, len(amounts), round(total, 2)
+def changed_bursts(before: np.ndarray, now: np.ndarray, payments: np.ndarray) -> pd.DataFrame:
+    """New and changed bursts of ``payments``, and those that are gone with no payments."""
+    bursts = np.concatenate([before, now])
+    order = np.lexsort([bursts["start"], bursts["cc_num"]])  # earlier state first
+    bursts, current = bursts[order], order >= len(before)
+    replaced = np.zeros(len(bursts), dtype=bool)
+    replaced[:-1] = ~_differs(bursts, "cc_num", "start")[1:]
+    gone = bursts[~current & ~replaced]
+    gone["end"], gone["payments"], gone["amt_total"] = gone["start"], 0, 0.0
+    changed = bursts[current & _differs(bursts, "cc_num", "start", "end", "payments", "amt_total")]
+    amounts = payments["amt"].tolist()
+    changed["amt_total"] = [round(math.fsum(amounts[at:at + count]), 2) for at, count
+                            in zip(changed["first"].tolist(), changed["payments"].tolist())]
+    return pd.DataFrame(np.concatenate([changed, gone])[BURST_SCHEMA.names])
 
 
 def _follow(gap: int, latest: int):
+    def counting(deliveries: np.ndarray) -> np.ndarray:
+        return _sorted(deliveries[deliveries["time"] != NEVER], "cc_num", "time", "txn_id")
+
     def follow(key: tuple, batches: Iterator[pd.DataFrame],
                state: GroupState) -> Iterator[pd.DataFrame]:
-        card = int(key[0])
-        held = dict(zip(state.get[0], zip(*state.get[1:]))) if state.exists else {}
-        before = {start: (end, sorted(ids)) for start, (end, ids) in bursts_of(held, gap).items()}
-        for batch in batches:
-            for txn_id, *delivery in zip(*[batch[c] for c in ("txn_id", "arrived", "seq_no",
-                                                              "time", "amt")]):
-                delivery = tuple(delivery)
-                if txn_id not in held or delivery[:2] < held[txn_id][:2]:
-                    held[txn_id] = delivery
-        now = bursts_of(held, gap)
-        changed = [_summary(card, start, end, [held[i][3] for i in ids])
-                   for start, (end, ids) in now.items() if before.get(start) != (end, sorted(ids))]
-        changed += [(card, start, start, 0, 0.0) for start in before.keys() - now.keys()]
-
-        # Arrivals in microseconds; what comes now arrived after the watermark.
+        held = np.frombuffer(state.get[0] if state.exists else b"", DELIVERY)
+        before = bursts_of(counting(held), gap)
+        held = _first_deliveries(held, batches)
+        payments = counting(held)
+        now = bursts_of(payments, gap)
+        changed = changed_bursts(before, now, payments)
+
+        # What comes now arrived after the watermark.
         settled = state.getCurrentWatermarkMs() // 1000 - latest - gap
-        kept = [i for end, ids in now.values() if end >= settled for i in ids]
-        kept += [i for i, (arrived, _, time, _) in held.items()
-                 if time == NEVER and arrived // 1_000_000 >= settled]
-        if kept:
-            state.update(([int(i) for i in kept],
-                          *[[kind(held[i][at]) for i in kept]
-                            for at, kind in enumerate((int, int, int, float))]))
-            last = max(held[i][2] if held[i][2] != NEVER else held[i][0] // 1_000_000
-                       for i in kept)
-            state.setTimeoutTimestamp(max((last + latest + gap + 1) * 1000,
+        payments = payments[np.repeat(now["end"] >= settled, now["payments"])]
+        void = held[held["time"] == NEVER]
+        void = void[void["arrived"] // 1_000_000 >= settled]
+        if len(payments) or len(void):
+            state.update((np.concatenate([payments, void]).tobytes(),))
+            last = np.concatenate([payments["time"], void["arrived"] // 1_000_000]).max()
+            state.setTimeoutTimestamp(max((int(last) + latest + gap + 1) * 1000,
                                           state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        if changed:
-            yield pd.DataFrame(changed, columns=BURST_SCHEMA.names)
+        if len(changed):
+            yield changed
 
     return follow
 
 
 def follow_bursts(stream: DataFrame, target: str, checkpoint: str, every: str | None = None,
-                  gap: int = GAP, latest: int = LATEST_ARRIVAL, disorder: str = DISORDER):
+                  gap: int = GAP, latest: int = LATEST_ARRIVAL, disorder: str = DISORDER,
+                  card_groups: int = CARD_GROUPS):
     """Keep every card's bursts up to date in ``target`` as deliveries arrive.
 
     A payment stands at the time and with the amount of its first delivery,
     however the feed repeats or delays it.  It is left out if that delivery has
     no readable time or comes too late.  All deliveries of a payment name the
     same card.  ``disorder`` is how far
-    behind the newest arrival deliveries may still be read."""
+    behind the newest arrival deliveries may still be read.  ``card_groups`` is
+    how many groups the cards are kept in; a restart must name the same number."""
     def seconds(time: Column) -> Column:
         return time.cast("timestamp").cast("long")
 
@@ -122,10 +158,11 @@ def follow_bursts(stream: DataFrame, target: str, checkpoint: str, every: str |
     counts = arrived - time * 1_000_000 <= latest * 1_000_000
     deliveries = stream.withColumn("arrival", F.col("arrival_ts").cast("timestamp")) \
         .withWatermark("arrival", disorder).select(
-            "arrival", "cc_num", "txn_id", arrived.alias("arrived"), "seq_no",
+            "arrival", F.pmod(F.xxhash64("cc_num"), F.lit(card_groups)).alias("card_group"),
+            "cc_num", "txn_id", arrived.alias("arrived"), "seq_no",
             F.when(counts, time).otherwise(NEVER).alias("time"),
-            F.coalesce("amt", F.lit(math.nan)).alias("amt"))
-    bursts = deliveries.groupBy("cc_num").applyInPandasWithState(
+            F.coalesce(F.nanvl("amt", F.lit(0.0)), F.lit(0.0)).alias("amt"))
+    bursts = deliveries.groupBy("card_group").applyInPandasWithState(
         _follow(gap, latest), BURST_SCHEMA, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
     sink = UpsertLog(target, BURST_SCHEMA, ["cc_num", "start"])
     return _start(bursts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)

@@ -59,3 +59,36 @@ def test_settled_bursts_are_forgotten_and_stay_right(spark):
                      (8, 5 * day, 5 * day + 20, 2, 4.0)}
     # Card 9 never paid again and is gone; card 7 only holds its late deliveries.
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
+def test_many_cards_share_few_groups(spark):
+    """Calls and state entries depend on the groups, not on the number of cards."""
+    root = fresh_path(spark, "test_bursts")
+    for part in range(2):
+        deliveries(spark, [(2 * card + part, 2 * card + part, card, 20 * part, 20 * part + 1, 1.5)
+                           for card in range(300)]).write.parquet(f"{root}/landing/{part}")
+        query = run(spark, root, card_groups=4)
+    found = read_bursts(spark, f"{root}/table").collect()
+    assert {(r["cc_num"], r["burst_start"], r["burst_end"], r["payments"], r["amt_total"])
+            for r in found} == {(card, START, START + timedelta(minutes=20), 2, 3.0)
+                                for card in range(300)}
+    assert len(found) == 300
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+
+
+def test_an_earlier_delivery_read_later_corrects_the_amount(spark):
+    root = fresh_path(spark, "test_bursts")
+    for part, row in enumerate([(2, 1, 7, 0, 9, 5.0), (1, 1, 7, 0, 3, 4.0)]):
+        deliveries(spark, [row]).write.parquet(f"{root}/landing/{part}")
+        run(spark, root)
+    assert [r["amt_total"] for r in read_bursts(spark, f"{root}/table").collect()] == [4.0]
+
+
+def test_a_group_may_hold_only_payments_that_do_not_count(spark):
+    root = fresh_path(spark, "test_bursts")
+    for part in range(2):
+        deliveries(spark, [(part, part, 7, 0, 20 * 24 * 60 + part, 5.0)]) \
+            .write.parquet(f"{root}/landing/{part}")
+        query = run(spark, root)
+    assert read_bursts(spark, f"{root}/table").collect() == []
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
